@@ -301,9 +301,12 @@ def county_collapse_loss(prepared: DataFrame) -> DataFrame:
 
     Per key and file: the number of distinct line positions, their confirmed
     total and the last line's confirmed; then per key the surviving file's
-    figures (latest file date). Two aggregates, no join.
+    figures (latest file date). Copies of a line from repeated landings count
+    once, with the latest landing's value. Three aggregates, no join.
     """
-    lines = prepared.dropDuplicates([*CLEAN_KEY, "source_file", "row_ord"])
+    lines = prepared.groupBy(*CLEAN_KEY, "source_file", "file_date", "row_ord").agg(
+        F.max_by("confirmed", "ingested_at").alias("confirmed")
+    )
     per_file = lines.groupBy(*CLEAN_KEY, "source_file", "file_date").agg(
         F.count(F.lit(1)).alias("county_rows"),
         F.sum("confirmed").cast("bigint").alias("summed_confirmed"),

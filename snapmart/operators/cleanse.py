@@ -105,7 +105,7 @@ def annotate_rows(
 ) -> DataFrame:
     """Every landed row, typed and normalised, with the flags later steps filter on.
 
-    Columns: source_file, row_ord, file_date, last_update, parsed_date,
+    Columns: source_file, row_ord, ingested_at, file_date, last_update, parsed_date,
     report_date, from_file, raw_country, country_region, province_state, the
     four counts, lat, long_, is_excluded. Nothing is dropped here.
     """
@@ -115,6 +115,7 @@ def annotate_rows(
     typed = raw.select(
         F.col("_source_file").alias("source_file"),
         F.col("_row_ord").alias("row_ord"),
+        F.col("_ingested_at").alias("ingested_at"),
         fdate.alias("file_date"),
         last_update.alias("last_update"),
         parsed.alias("parsed_date"),
@@ -138,30 +139,27 @@ def prepare_rows(
 
     Excluded entities go first, then rows without a report date or a country. An
     empty country '' is kept (the quality rules report it). Keeps ``file_date``
-    for the last-wins ordering.
+    and ``ingested_at`` for the last-wins ordering.
     """
     annotated = annotate_rows(raw, aliases, excluded, spec)
     kept = annotated.where(~F.col("is_excluded")).dropna(subset=["report_date", "country_region"])
-    return kept.select(*PREPARED_COLUMNS, "file_date")
+    return kept.select(*PREPARED_COLUMNS, "file_date", "ingested_at")
 
 
 def dedup_keep_last(prepared: DataFrame) -> DataFrame:
     """One row per (report_date, country_region, province_state), NULL province equal to NULL.
 
     The survivor has the latest file date and, within it, the largest row
-    position. ``max_by`` over a struct ordering is an ordinary aggregate, so it is
+    position; when a file was landed more than once, the latest landing wins.
+    ``max_by`` over a struct ordering is an ordinary aggregate, so it is
     combined map-side before the shuffle and no sort of whole groups is needed.
-    The result keeps ``row_ord`` and ``file_date`` so later batches can be merged
-    with the same rule.
+    The result keeps ``row_ord``, ``file_date`` and ``ingested_at`` so later
+    batches can be merged with the same rule.
     """
-    payload = F.struct(
-        "confirmed", "deaths", "recovered", "active", "lat", "long_", "source_file", "row_ord", "file_date"
-    )
-    order = F.struct("file_date", "row_ord")
-    grouped = prepared.groupBy(*CLEAN_KEY).agg(F.max_by(payload, order).alias("_last"))
-    return grouped.select(*CLEAN_KEY, *[F.col("_last")[c].alias(c) for c in (
-        "confirmed", "deaths", "recovered", "active", "lat", "long_", "source_file", "row_ord", "file_date"
-    )])
+    carried = ("confirmed", "deaths", "recovered", "active", "lat", "long_", "source_file", "row_ord", "file_date", "ingested_at")
+    order = F.struct("file_date", "row_ord", "ingested_at")
+    grouped = prepared.groupBy(*CLEAN_KEY).agg(F.max_by(F.struct(*carried), order).alias("_last"))
+    return grouped.select(*CLEAN_KEY, *[F.col("_last")[c].alias(c) for c in carried])
 
 
 def clean_rows(raw: DataFrame, aliases: DataFrame, excluded: DataFrame, spec: FeedSpec = DEFAULT_SPEC) -> DataFrame:

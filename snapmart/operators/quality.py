@@ -204,7 +204,7 @@ def conform_clean(df: DataFrame) -> DataFrame:
         if typ == "bigint" and name != "row_ord":
             c = F.coalesce(c.cast(typ), F.lit(0).cast(typ))
         cols.append(c.cast(typ).alias(name))
-    extra = [F.col(c) for c in ("row_ord", "file_date") if c in df.columns]
+    extra = [F.col(c) for c in ("row_ord", "file_date", "ingested_at") if c in df.columns]
     return df.select(*cols, *extra)
 
 

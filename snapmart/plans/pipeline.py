@@ -52,7 +52,7 @@ def landed_names(landed: DataFrame) -> DataFrame:
 
 def not_landed(manifest: DataFrame, landed: DataFrame) -> DataFrame:
     """Manifest days whose file name is not landed yet (matched by name only)."""
-    return manifest.join(landed_names(landed), "file_name", "left_anti")
+    return manifest.join(landed_names(landed), "file_name", "left_anti").select("file_date", "file_name")
 
 
 def resume_date(landed: DataFrame, spec: FeedSpec = DEFAULT_SPEC) -> DataFrame:
@@ -157,7 +157,7 @@ def clean_batch(
     aliases, excluded = _lookups(wh)
     annotated = cleanse.annotate_rows(batch_raw, aliases, excluded, spec)
     prepared = annotated.where(~F.col("is_excluded")).dropna(subset=["report_date", "country_region"])
-    deduped = cleanse.dedup_keep_last(prepared.select(*cleanse.PREPARED_COLUMNS, "file_date"))
+    deduped = cleanse.dedup_keep_last(prepared.select(*cleanse.PREPARED_COLUMNS, "file_date", "ingested_at"))
     batch = cut_lineage(quality.conform_clean(deduped))
     report = quality.validate_batch(batch, aliases, spec)
     if raise_on_invalid:

@@ -44,6 +44,7 @@ CLEAN_SCHEMA = T.StructType(
         T.StructField("source_file", T.StringType()),
         T.StructField("row_ord", T.LongType()),
         T.StructField("file_date", T.DateType()),
+        T.StructField("ingested_at", T.TimestampType()),
         T.StructField("report_date", T.DateType()),
     ]
 )
