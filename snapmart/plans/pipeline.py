@@ -19,7 +19,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from snapmart.functions.dates import file_date, file_name_for
@@ -144,29 +144,39 @@ def merge_clean(existing: DataFrame, batch: DataFrame) -> DataFrame:
 
 def clean_batch(
     wh: Warehouse, batch_raw: DataFrame, raise_on_invalid: bool = True
-) -> tuple[DataFrame, DataFrame, list[tuple[str, int, bool]], dict[str, int]]:
+) -> tuple[DataFrame, list[tuple[str, int, bool]], dict[str, int]]:
     """Clean a batch of landed rows and validate it.
 
-    Returns (prepared rows, deduplicated and conformed batch, validation
-    report, rows per stage). The batch is checkpointed, so validation, the
-    merge and the report read it once. A failed rule raises
-    ``ValidationError`` carrying the report; a NULL in a not-null column
-    refuses the write.
+    Returns (deduplicated and conformed batch, validation report, rows per
+    stage). The batch is staged once; the stage counts are observed while it
+    is written, so the landed rows are read a single time. A failed rule
+    raises ``ValidationError`` carrying the report; a NULL in a not-null
+    column refuses the write.
     """
     spec = wh.spec
     aliases, excluded = _lookups(wh)
     annotated = cleanse.annotate_rows(batch_raw, aliases, excluded, spec)
-    prepared = annotated.where(~F.col("is_excluded")).dropna(subset=["report_date", "country_region"])
+    counts = Observation("stage_rows")
+    observed = annotated.observe(
+        counts,
+        F.count(F.lit(1)).alias("landed"),
+        F.count_if(~F.col("is_excluded")).alias("after_exclusion"),
+        F.count_if(
+            ~F.col("is_excluded") & F.col("report_date").isNotNull() & F.col("country_region").isNotNull()
+        ).alias("after_drop_incomplete"),
+    )
+    prepared = observed.where(~F.col("is_excluded")).dropna(subset=["report_date", "country_region"])
     deduped = cleanse.dedup_keep_last(prepared.select(*cleanse.PREPARED_COLUMNS, "file_date", "ingested_at"))
     batch = cut_lineage(quality.conform_clean(deduped))
+    stage_rows = {k: int(v) for k, v in counts.get.items()}
+    stage_rows["after_dedup"] = batch.count()
     report = quality.validate_batch(batch, aliases, spec)
     if raise_on_invalid:
         validation = quality.enforce(report)
     else:
         validation = [(r["rule"], int(r["observed"]), bool(r["passed"])) for r in report.collect()]
     quality.enforce_not_null(quality.null_report(batch))
-    stage_rows = {r["stage"]: int(r["rows"]) for r in quality.stage_row_counts(annotated, batch).collect()}
-    return prepared, batch, validation, stage_rows
+    return batch, validation, stage_rows
 
 
 def merge_into_clean(wh: Warehouse, batch: DataFrame) -> None:
@@ -205,13 +215,18 @@ def bronze_to_silver(wh: Warehouse, only: DataFrame | None = None, raise_on_inva
         return CleanRunReport(0, {}, [])
     keep = bounded_broadcast(pending.withColumnRenamed("source_file", "_source_file"), spec.broadcast_max_rows)
     batch_raw = wh.landed().join(keep, "_source_file", "left_semi")
-    prepared, batch, validation, stage_rows = clean_batch(wh, batch_raw, raise_on_invalid)
+    batch, validation, stage_rows = clean_batch(wh, batch_raw, raise_on_invalid)
     merge_into_clean(wh, batch)
-    per_file = prepared.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
-    wh.record(CLEAN_STAGE, pending.join(per_file, "source_file", "left").fillna(0, ["rows"]))
+    wh.record(CLEAN_STAGE, _rows_per_file(pending, batch))
     return CleanRunReport(pending.count(), stage_rows, validation)
 
 
+def _rows_per_file(files: DataFrame, batch: DataFrame) -> DataFrame:
+    """(source_file, rows): the clean rows each file contributed to a batch, 0 for files that gave none."""
+    per_file = batch.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
+    return files.join(per_file, "source_file", "left").fillna(0, ["rows"])
+
+
 def _lookups(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
     if wh.lookups is None:
         raise ValueError("the warehouse needs its country aliases and excluded entities")
@@ -286,6 +301,7 @@ def merge_facts(wh: Warehouse, batch: DataFrame) -> None:
     Only the date partitions the batch touches are read and rewritten.
     """
     if wh.exists("fact"):
+        batch = cut_lineage(batch)
         touched = batch.select("date_id").distinct()
         existing = wh.read("fact").join(touched, "date_id", "left_semi")
         kept = existing.join(batch.select("date_id", "location_id"), ["date_id", "location_id"], "left_anti")
@@ -311,10 +327,8 @@ def silver_to_gold(wh: Warehouse) -> int:
     touched = cut_lineage(clean.join(keep, "source_file", "left_semi"))
     insert_missing_dates(wh, touched)
     insert_missing_locations(wh, touched)
-    batch = cut_lineage(star.to_star_fact(affected_series(clean, touched, spec)))
-    merge_facts(wh, batch)
-    per_file = touched.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
-    wh.record(GOLD_STAGE, files.join(per_file, "source_file", "left").fillna(0, ["rows"]))
+    merge_facts(wh, star.to_star_fact(affected_series(clean, touched, spec)))
+    wh.record(GOLD_STAGE, _rows_per_file(files, touched))
     return files.count()
 
 

@@ -503,7 +503,7 @@ def late_date_recompute(spark: SparkSession, base: str, before: dt.date = dt.dat
 
 
 def replay_history(spark: SparkSession, base: str, files_per_run: int = 1) -> DataFrame:
-    """Replay the landed files one run at a time in file-date order; return the fact."""
+    """Replay the landed files in file-date order, ``files_per_run`` files per incremental run; return the fact."""
     fi = FeedInputs(spark, base)
     wh = Warehouse(spark, new_work_dir(spark, "replay"), spec=fi.spec, lookups=(fi.aliases, fi.excluded))
     pipeline.replay(wh, fi.raw, files_per_run)
@@ -531,3 +531,8 @@ def clean_fact_reconciliation(spark: SparkSession, base: str) -> DataFrame:
         "matches",
         (F.col("clean_rows") == F.col("fact_rows")) & (F.col("clean_confirmed") == F.col("fact_confirmed")),
     )
+
+
+def replay_history_monthly(spark: SparkSession, base: str) -> DataFrame:
+    """Replay the landed history in file-date order, about a month of files per incremental run."""
+    return replay_history(spark, base, files_per_run=30)

@@ -83,7 +83,10 @@ def header_rename(files: DataFrame, spec: FeedSpec = DEFAULT_SPEC) -> DataFrame:
 def header_generation(files: DataFrame) -> DataFrame:
     """Which header generation a file uses (1-4, NULL when not a report), and whether it starts with a BOM."""
     fields = F.split(clean_header(F.col("header")), ",", -1)
-    has = lambda name: F.array_contains(fields, name)
+
+    def has(name: str) -> Column:
+        return F.array_contains(fields, name)
+
     rate = has("Incident_Rate") | has("Incidence_Rate") | has("Case_Fatality_Ratio") | has("Case-Fatality_Ratio")
     gen = (
         F.when(has("Province/State") & ~has("Latitude"), 1)
