@@ -186,13 +186,9 @@ def merge_into_clean(wh: Warehouse, batch: DataFrame) -> None:
     later, or the same file with a larger line position. Merging the same
     batch twice changes nothing.
     """
-    if wh.exists("clean"):
-        touched = batch.select("report_date").distinct()
-        existing = wh.read("clean").join(touched, "report_date", "left_semi")
-        merged = cut_lineage(merge_clean(existing, batch))
-        wh.replace_partitions("clean", merged)
-    else:
-        wh.replace_partitions("clean", batch)
+    existing = wh.read_partitions("clean", batch.select("report_date"))
+    merged = cut_lineage(merge_clean(existing, batch))
+    wh.replace_partitions("clean", merged)
 
 
 def bronze_to_silver(wh: Warehouse, only: DataFrame | None = None, raise_on_invalid: bool = True) -> CleanRunReport:
@@ -300,15 +296,11 @@ def merge_facts(wh: Warehouse, batch: DataFrame) -> None:
 
     Only the date partitions the batch touches are read and rewritten.
     """
-    if wh.exists("fact"):
-        batch = cut_lineage(batch)
-        touched = batch.select("date_id").distinct()
-        existing = wh.read("fact").join(touched, "date_id", "left_semi")
-        kept = existing.join(batch.select("date_id", "location_id"), ["date_id", "location_id"], "left_anti")
-        merged = cut_lineage(kept.unionByName(batch.select(*kept.columns)))
-        wh.replace_partitions("fact", merged)
-    else:
-        wh.replace_partitions("fact", batch)
+    batch = cut_lineage(batch)
+    existing = wh.read_partitions("fact", batch.select("date_id"))
+    kept = existing.join(batch.select("date_id", "location_id"), ["date_id", "location_id"], "left_anti")
+    merged = cut_lineage(kept.unionByName(batch.select(*kept.columns)))
+    wh.replace_partitions("fact", merged)
 
 
 def silver_to_gold(wh: Warehouse) -> int:

@@ -132,6 +132,25 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return df.select(*[f.name for f in schema.fields])
 
+    def read_partitions(self, table: str, values: DataFrame) -> DataFrame:
+        """The rows of the partitions named by ``values`` (one column of partition values).
+
+        Only those partition folders are listed and read, through a glob of the
+        values, instead of listing the whole table. The values are distinct
+        dates, so there is at most one per day of the feed.
+        """
+        schema = TABLE_SCHEMAS[table]
+        part = PARTITIONS[table]
+        names = sorted({str(r[0]) for r in values.distinct().collect() if r[0] is not None})
+        if not names:
+            return self.spark.createDataFrame([], schema)
+        pattern = f"{self.path(table)}/{part}=" + ("{" + ",".join(names) + "}" if len(names) > 1 else names[0])
+        try:
+            df = self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(pattern)
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+        return df.select(*[f.name for f in schema.fields])
+
     def exists(self, table: str) -> bool:
         """Whether the table holds at least one row."""
         return not self.read(table).isEmpty()
