@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snapmart.session import write_parallelism
-from snapmart.sources.feed import RAW_REPORTS_SCHEMA
+from snapmart.sources.feed import RAW_REPORTS_SCHEMA, spread
 from snapmart.spec import DEFAULT_SPEC, FeedSpec
 
 CLEAN_SCHEMA = T.StructType(
@@ -160,7 +160,7 @@ class Warehouse:
         own = self.read("landed")
         if self.landed_base is None:
             return own
-        base = self.spark.read.parquet(self.landed_base).select(*[f.name for f in RAW_REPORTS_SCHEMA.fields])
+        base = spread(self.spark.read.parquet(self.landed_base)).select(*[f.name for f in RAW_REPORTS_SCHEMA.fields])
         return base.unionByName(own)
 
     def _by_partition(self, df: DataFrame, part: str) -> DataFrame:

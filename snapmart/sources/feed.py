@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from snapmart.session import write_parallelism
 from snapmart.spec import LANDED_COLUMNS
 
 RAW_REPORTS_SCHEMA = T.StructType(
@@ -48,9 +49,24 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the session has task slots over the shuffle partitions.
+
+    A large table arrives in many splits and is left alone; a table stored as
+    one file with one row group would otherwise run every per-row expression
+    of the next stage in a single task.
+    """
+    spark = df.sparkSession
+    target = write_parallelism(spark)
+    slots = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < min(target, slots):
+        return df.repartition(target)
+    return df
+
+
 def raw_reports(spark: SparkSession, base: str) -> DataFrame:
     """The landed table: one row per data line of a landed daily file, payload as text."""
-    return read_table(spark, base, "raw_reports")
+    return spread(read_table(spark, base, "raw_reports"))
 
 
 def landing_files(spark: SparkSession, base: str) -> DataFrame:
@@ -60,7 +76,7 @@ def landing_files(spark: SparkSession, base: str) -> DataFrame:
 
 def landing_lines(spark: SparkSession, base: str) -> DataFrame:
     """Data lines of the delivered files."""
-    return read_table(spark, base, "landing_lines")
+    return spread(read_table(spark, base, "landing_lines"))
 
 
 def country_aliases(spark: SparkSession, base: str) -> DataFrame:
