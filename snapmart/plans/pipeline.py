@@ -218,8 +218,12 @@ def bronze_to_silver(wh: Warehouse, only: DataFrame | None = None, raise_on_inva
 
 
 def _rows_per_file(files: DataFrame, batch: DataFrame) -> DataFrame:
-    """(source_file, rows): the clean rows each file contributed to a batch, 0 for files that gave none."""
-    per_file = batch.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
+    """Per file: the clean rows it contributed to a batch (0 for none) and the report dates they span."""
+    per_file = batch.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min("report_date").alias("first_date"),
+        F.max("report_date").alias("last_date"),
+    )
     return files.join(per_file, "source_file", "left").fillna(0, ["rows"])
 
 
@@ -268,7 +272,13 @@ def insert_missing_locations(wh: Warehouse, rows: DataFrame) -> None:
     wh.append("dim_location", batch.join(known, cond, "left_anti"))
 
 
-def affected_series(clean: DataFrame, touched: DataFrame, spec: FeedSpec = DEFAULT_SPEC) -> DataFrame:
+def affected_series(
+    clean: DataFrame,
+    touched: DataFrame,
+    known_locations: DataFrame,
+    spec: FeedSpec = DEFAULT_SPEC,
+    lookback_days: int = 92,
+) -> DataFrame:
     """Fact rows to (re)compute, with natural keys.
 
     ``touched`` holds the clean rows of newly processed files. For each
@@ -276,17 +286,54 @@ def affected_series(clean: DataFrame, touched: DataFrame, spec: FeedSpec = DEFAU
     dated ``since`` or later are recomputed from those rows plus the
     location's ``spec.history_rows`` latest earlier rows (enough for the lag
     and the whole moving-average frame).
+
+    The earlier rows are first looked for in the ``lookback_days`` before the
+    earliest ``since``, which prunes the clean table's date partitions. Only
+    locations already in ``known_locations`` that find fewer rows there than
+    needed (long reporting gaps) read their whole history; a location seen for
+    the first time has no earlier rows outside the touched ones.
     """
     since = touched.groupBy(*LOCATION_KEY).agg(F.min("report_date").alias("_since"))
-    since = since.select(F.col("country_region").alias("_c"), F.col("province_state").alias("_p"), "_since")
-    cond = (clean["country_region"] == since["_c"]) & clean["province_state"].eqNullSafe(since["_p"])
-    rows = clean.join(since, cond, "inner").drop("_c", "_p")
+    since = cut_lineage(since.select(F.col("country_region").alias("_c"), F.col("province_state").alias("_p"), "_since"))
+    earliest = since.agg(F.min("_since")).first()[0]
+    if earliest is None:
+        return clean.limit(0).select(*star.fact_columns_from_series_names())
+    window_start = earliest - dt.timedelta(days=lookback_days)
+
+    def rows_of(part: DataFrame, locations: DataFrame) -> DataFrame:
+        cond = (part["country_region"] == locations["_c"]) & part["province_state"].eqNullSafe(locations["_p"])
+        return part.join(locations, cond, "inner").drop("_c", "_p")
+
     latest_first = Window.partitionBy(*LOCATION_KEY).orderBy(F.col("report_date").desc())
-    older = rows.where(F.col("report_date") < F.col("_since"))
-    history = older.withColumn("_rank", F.row_number().over(latest_first)).where(
-        F.col("_rank") <= spec.history_rows
-    ).drop("_rank")
-    window_input = rows.where(F.col("report_date") >= F.col("_since")).unionByName(history)
+
+    def latest_older(rows: DataFrame) -> DataFrame:
+        older = rows.where(F.col("report_date") < F.col("_since"))
+        ranked = older.withColumn("_rank", F.row_number().over(latest_first))
+        return ranked.where(F.col("_rank") <= spec.history_rows).drop("_rank")
+
+    recent = rows_of(clean.where(F.col("report_date") >= F.lit(window_start)), since)
+    history = cut_lineage(latest_older(recent))
+    found = history.groupBy(F.col("country_region").alias("_c"), F.col("province_state").alias("_p")).agg(
+        F.count(F.lit(1)).alias("_found")
+    )
+    known = known_locations.select(F.col("country_region").alias("_kc"), F.col("province_state").alias("_kp"))
+    short = (
+        since.join(found, (since["_c"] == found["_c"]) & since["_p"].eqNullSafe(found["_p"]), "left")
+        .select(since["_c"], since["_p"], since["_since"], F.coalesce(found["_found"], F.lit(0)).alias("_found"))
+        .where(F.col("_found") < spec.history_rows)
+        .join(known, (F.col("_c") == F.col("_kc")) & F.col("_p").eqNullSafe(F.col("_kp")), "left_semi")
+        .select("_c", "_p", "_since")
+    )
+    short = cut_lineage(short)
+    if not short.isEmpty():
+        deep = latest_older(rows_of(clean, short))
+        short_keys = short.select("_c", "_p")
+        kept = history.join(
+            short_keys, (history["country_region"] == short_keys["_c"]) & history["province_state"].eqNullSafe(short_keys["_p"]),
+            "left_anti",
+        )
+        history = kept.unionByName(deep)
+    window_input = recent.where(F.col("report_date") >= F.col("_since")).unionByName(history)
     series = with_moving_avg(with_deltas(window_input), spec=spec)
     return series.where(F.col("report_date") >= F.col("_since")).select(*star.fact_columns_from_series())
 
@@ -306,20 +353,29 @@ def merge_facts(wh: Warehouse, batch: DataFrame) -> None:
 def silver_to_gold(wh: Warehouse) -> int:
     """Load the star schema for the files cleaned since the last load; returns their number.
 
-    Dimensions first (insert missing dates and locations), then the fact rows of
-    every affected location from its earliest touched date on, merged into the
-    touched date partitions, and the ledger last. Nothing pending: no change.
+    Reads the clean rows of those files from the date range the ledger says
+    they span, computes the fact rows of every affected location from its
+    earliest touched date on, then inserts missing dates and locations, merges
+    the fact rows into the touched date partitions, and writes the ledger
+    last. Nothing pending: no change.
     """
     spec = wh.spec
     files = cut_lineage(pending_gold_files(wh))
     if files.isEmpty():
         return 0
     keep = bounded_broadcast(files, spec.broadcast_max_rows)
+    spans = wh.read("ledger").where(F.col("stage") == CLEAN_STAGE).join(keep, "source_file", "left_semi")
+    lo, hi = spans.agg(F.min("first_date"), F.max("last_date")).first()
     clean = wh.read("clean")
-    touched = cut_lineage(clean.join(keep, "source_file", "left_semi"))
+    if lo is None:
+        touched = clean.limit(0)
+    else:
+        in_range = clean.where(F.col("report_date").between(F.lit(lo), F.lit(hi)))
+        touched = cut_lineage(in_range.join(keep, "source_file", "left_semi"))
+    batch = cut_lineage(star.to_star_fact(affected_series(clean, touched, wh.read("dim_location"), spec)))
     insert_missing_dates(wh, touched)
     insert_missing_locations(wh, touched)
-    merge_facts(wh, star.to_star_fact(affected_series(clean, touched, spec)))
+    merge_facts(wh, batch)
     wh.record(GOLD_STAGE, _rows_per_file(files, touched))
     return files.count()
 

@@ -10,8 +10,9 @@ Layout under ``root``:
 - ``dim_date/``, ``dim_location/``: append-only dimensions (members are
   inserted, never changed).
 - ``fact/``: the fact, partitioned by ``date_id``.
-- ``ledger/``: (stage, source_file, rows, recorded_at): which landed files each
-  layer has processed. Progress is always derived from stored tables.
+- ``ledger/``: (stage, source_file, rows, first_date, last_date, recorded_at):
+  which landed files each layer has processed, and the report dates their
+  clean rows span. Progress is always derived from stored tables.
 
 Partitioned tables are replaced one partition at a time with dynamic
 partition overwrite, so a run rewrites only the dates it touches. Data read
@@ -93,6 +94,8 @@ LEDGER_SCHEMA = T.StructType(
         T.StructField("stage", T.StringType()),
         T.StructField("source_file", T.StringType()),
         T.StructField("rows", T.LongType()),
+        T.StructField("first_date", T.DateType()),
+        T.StructField("last_date", T.DateType()),
         T.StructField("recorded_at", T.TimestampType()),
     ]
 )
@@ -203,13 +206,15 @@ class Warehouse:
         )
 
     def record(self, stage: str, files: DataFrame) -> None:
-        """Append ledger rows for ``files`` (source_file, rows) under ``stage``."""
+        """Append ledger rows for ``files`` (source_file, rows, first_date, last_date) under ``stage``."""
         self.append(
             "ledger",
             files.select(
                 F.lit(stage).alias("stage"),
                 "source_file",
                 F.col("rows").cast("bigint").alias("rows"),
+                F.col("first_date").cast("date").alias("first_date"),
+                F.col("last_date").cast("date").alias("last_date"),
                 F.current_timestamp().alias("recorded_at"),
             ),
         )
