@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 # Slash family: M/d/yyyy H:mm, M/d/yy H:mm and M/d/yyyy. A two-digit year must
 # carry a time of day.
-_SLASH = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2})(?: ([0-9]{1,2}):([0-9]{2}))?$"
+_SLASH = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2})(?: ([0-9]{1,2}):([0-9]{2}))?\z"
 # Dash family: yyyy-MM-dd'T'HH:mm:ss, yyyy-MM-dd HH:mm:ss and yyyy-MM-dd HH:mm.
 _DASH = (
     r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})"
-    r"(?:T([0-9]{1,2}):([0-9]{2}):([0-9]{2})| ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?)$"
+    r"(?:T([0-9]{1,2}):([0-9]{2}):([0-9]{2})| ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?)\z"
 )
 
 

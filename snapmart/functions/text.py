@@ -36,7 +36,8 @@ def coerce_count(c: Column) -> Column:
     Numbers truncate toward zero; negatives, junk and NULL give 0. The value goes
     through decimal(38,18), so every integer up to 2^63-1 is kept exactly.
     """
-    exact = number_text(c).try_cast("decimal(38,18)")
+    digits = F.regexp_replace(number_text(c), r"(\.[0-9]{18})[0-9]+", "$1")  # the cast would round the rest
+    exact = digits.try_cast("decimal(38,18)")
     whole = exact.try_cast("bigint")
     return F.greatest(F.coalesce(whole, F.lit(0).cast("bigint")), F.lit(0).cast("bigint"))
 

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapmart.functions.dates import iso_week, iso_week_monday, iso_year
 from snapmart.functions.keys import stable_id
 from snapmart.operators.series import location_window, with_deltas
-from snapmart.session import bounded_broadcast
 from snapmart.spec import CLEAN_KEY, DEFAULT_SPEC, LOCATION_KEY, FeedSpec
 from snapmart.functions.text import strip_whitespace
 
@@ -94,15 +95,18 @@ def active_locations_per_day(clean: DataFrame) -> DataFrame:
 
 
 def approx_locations_per_day(clean: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Per date: a HyperLogLog++ estimate of the distinct locations reporting.
+    """Per date: a HyperLogLog++ estimate of the distinct locations reporting, exact below 100.
 
     The sketch hashes the location id (NULL-safe), so any number of rows per
     location and date is fine; memory per group is fixed by ``rsd``.
     """
     loc = stable_id(F.col("country_region"), F.col("province_state"))
-    return clean.groupBy("report_date").agg(
-        F.approx_count_distinct(loc, rsd).cast("double").alias("locations_estimate")
-    )
+    rough = clean.groupBy("report_date").agg(F.approx_count_distinct(loc, rsd).alias("rough"))
+    # Dates near or below 100 are counted exactly: so few ids cost little.
+    few = rough.where(F.col("rough") < 110).select("report_date")
+    exact = clean.join(few, F.equal_null(clean["report_date"], few["report_date"]), "left_semi").groupBy("report_date").agg(F.count_distinct(loc).alias("exact"))
+    both = rough.join(exact.withColumnRenamed("report_date", "_date"), F.equal_null("report_date", "_date"), "left")
+    return both.select("report_date", F.coalesce("exact", "rough").cast("double").alias("locations_estimate"))
 
 
 def country_daily_new_cases(facts: DataFrame) -> DataFrame:
@@ -279,7 +283,7 @@ def alias_usage(raw: DataFrame, aliases: DataFrame, spec: FeedSpec = DEFAULT_SPE
     """
     from snapmart.functions.dates import file_date
 
-    lookup = bounded_broadcast(aliases.select("alias", "canonical"), spec.broadcast_max_rows)
+    lookup = aliases.select("alias", "canonical")
     country = strip_whitespace(F.coalesce(raw["country_region"], raw["country_region_v1"]))
     rows = raw.select(country.alias("alias"), file_date(F.col("_source_file"), spec.file_suffix).alias("file_date"))
     hits = rows.join(lookup.select("alias"), "alias", "left_semi").groupBy("alias").agg(
@@ -321,3 +325,48 @@ def county_collapse_loss(prepared: DataFrame) -> DataFrame:
         F.col("_s.kept_confirmed").alias("kept_confirmed"),
         F.col("_s.summed_confirmed").alias("summed_confirmed"),
     )
+
+
+def country_weekly_growth(facts: DataFrame) -> DataFrame:
+    """Per ISO week and country: new cases, their change from the week before, and the rank by growth.
+
+    The week before is the calendar week; a country without rows in it has no
+    change. Ranks go from the largest growth, ties by name, and only count rows
+    with a growth.
+    """
+    weekly = facts.groupBy(iso_week_monday(F.col("full_date")).alias("week_start"), "country_region").agg(
+        F.sum("new_confirmed").cast("bigint").alias("new_cases"), F.countDistinct("full_date").alias("days")
+    )
+    in_country = Window.partitionBy("country_region").orderBy("week_start")
+    follows = F.lag("week_start").over(in_country) == F.date_sub("week_start", 7)
+    change = F.col("new_cases") - F.col("previous_new_cases")
+    growth = change / F.nullif(F.col("previous_new_cases"), F.lit(0)).cast("double")
+    place = F.row_number().over(Window.partitionBy("week_start").orderBy(F.desc_nulls_last("growth"), "country_region"))
+    return (
+        weekly.withColumn("previous_new_cases", F.when(follows, F.lag("new_cases").over(in_country)))
+        .withColumn("change", change)
+        .withColumn("growth", growth)
+        .withColumn("rank", F.when(F.col("growth").isNotNull(), place))
+    )
+
+
+def location_doubling_time(facts: DataFrame) -> DataFrame:
+    """Per fact row: the days since the location last had at most half of its confirmed count.
+
+    Counts of 0 don't start a doubling. A location has one row per date, so its
+    whole series is a small group.
+    """
+
+    def days(series: pd.DataFrame) -> pd.DataFrame:
+        series = series.sort_values("full_date", ignore_index=True)
+        counts, dates = series["confirmed"].to_numpy(), pd.to_datetime(series["full_date"]).to_numpy("datetime64[D]")
+        half = np.tril((counts > 0) & (counts <= counts[:, None] // 2), -1)
+        last = len(counts) - 1 - half[:, ::-1].argmax(1)
+        found = pd.array((dates - dates[last]).astype(int), "Int32")
+        found[~half.any(1)] = pd.NA
+        return series.assign(doubling_days=found)
+
+    columns = facts.select("full_date", "country_region", "province_state", "confirmed")
+    return columns.groupBy("country_region", "province_state").applyInPandas(
+        days, "full_date date, country_region string, province_state string, confirmed bigint, doubling_days int"
+    )

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from snapmart.functions.dates import file_date, parse_report_date
 from snapmart.functions.text import coerce_coordinate, coerce_count, strip_whitespace
-from snapmart.session import bounded_broadcast
 from snapmart.spec import CLEAN_KEY, COUNT_COLUMNS, DEFAULT_SPEC, UNIFIED_PAIRS, FeedSpec
 
 CLEAN_COLUMNS: tuple[str, ...] = (
@@ -77,10 +76,7 @@ def normalize_countries(
     Matching is exact (case and accents count). Replacement happens once; no
     canonical name is itself an alias, so the step is idempotent.
     """
-    lookup = bounded_broadcast(
-        aliases.select(F.col("alias").alias("_alias"), F.col("canonical").alias("_canonical")).dropDuplicates(["_alias"]),
-        spec.broadcast_max_rows,
-    )
+    lookup = aliases.select(F.col("alias").alias("_alias"), F.col("canonical").alias("_canonical")).dropDuplicates(["_alias"])
     trimmed = df.withColumn(column, strip_whitespace(F.col(column)))
     joined = trimmed.join(lookup, trimmed[column] == lookup["_alias"], "left")
     return joined.withColumn(column, F.coalesce(F.col("_canonical"), F.col(column))).drop("_alias", "_canonical")
@@ -93,9 +89,7 @@ def flag_excluded(
 
     A NULL country is not excluded by this step.
     """
-    lookup = bounded_broadcast(
-        excluded.select(F.col("name").alias("_excluded_name")).distinct(), spec.broadcast_max_rows
-    )
+    lookup = excluded.select(F.col("name").alias("_excluded_name")).distinct()
     joined = df.join(lookup, df[column] == lookup["_excluded_name"], "left")
     return joined.withColumn("is_excluded", F.col("_excluded_name").isNotNull()).drop("_excluded_name")
 

@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapmart.session import bounded_broadcast
 from snapmart.spec import CLEAN_KEY, DEFAULT_SPEC, FeedSpec
 
 VALIDATION_RULES: tuple[str, ...] = (
@@ -72,7 +71,7 @@ def validate_batch(clean: DataFrame, aliases: DataFrame, spec: FeedSpec = DEFAUL
     ``country_unmapped`` counts distinct country names still equal to an alias;
     every other rule counts rows. ``province_null`` always passes.
     """
-    lookup = bounded_broadcast(aliases.select(F.col("alias").alias("_alias")).distinct(), spec.broadcast_max_rows)
+    lookup = aliases.select(F.col("alias").alias("_alias")).distinct()
     marked = clean.join(lookup, clean["country_region"] == lookup["_alias"], "left")
     blank = F.regexp_replace(F.col("country_region"), r"(?U)\s", "") == ""
     counts = [
@@ -146,7 +145,7 @@ def audit_clean(
     spec: FeedSpec = DEFAULT_SPEC,
 ) -> DataFrame:
     """No negative counts, no NULL dates, no alias left, and the expected first and last dates."""
-    lookup = bounded_broadcast(aliases.select(F.col("alias").alias("_alias")).distinct(), spec.broadcast_max_rows)
+    lookup = aliases.select(F.col("alias").alias("_alias")).distinct()
     marked = clean.join(lookup, clean["country_region"] == lookup["_alias"], "left")
     return _checks(
         marked,
@@ -197,12 +196,12 @@ def orphan_facts(fact: DataFrame, dates: DataFrame, locations: DataFrame) -> Dat
 
 
 def conform_clean(df: DataFrame) -> DataFrame:
-    """Cast to the clean table's types; counts absent from a file's generation become 0."""
+    """Cast to the clean table's types; a count column that is absent becomes 0, a NULL count stays for the checks to find."""
     cols = []
     for name, typ, _ in CLEAN_TABLE_TYPES:
         c = F.col(name) if name in df.columns else F.lit(None)
-        if typ == "bigint" and name != "row_ord":
-            c = F.coalesce(c.cast(typ), F.lit(0).cast(typ))
+        if typ == "bigint" and name != "row_ord" and name not in df.columns:
+            c = F.lit(0)
         cols.append(c.cast(typ).alias(name))
     extra = [F.col(c) for c in ("row_ord", "file_date", "ingested_at") if c in df.columns]
     return df.select(*cols, *extra)

@@ -46,12 +46,13 @@ def trailing_mean(value: Column, w: WindowSpec, rows: int) -> Column:
     """Mean of ``value`` over the row and up to ``rows - 1`` rows before it, as decimal(12,2).
 
     The sum is exact (bigint) and the division is decimal, so the result rounds
-    half away from zero. Short frames at the start divide by their own size.
+    half away from zero. Short frames at the start divide by their own size;
+    a mean too large for the type is NULL.
     """
     frame = w.rowsBetween(-(rows - 1), Window.currentRow)
     total = F.sum(value).over(frame).cast("decimal(20,0)")
     n = F.count(value).over(frame).cast("decimal(20,0)")
-    return (total / n).cast("decimal(12,2)")
+    return (total / n).try_cast("decimal(12,2)")
 
 
 def with_moving_avg(df: DataFrame, date_col: str = "report_date", spec: FeedSpec = DEFAULT_SPEC) -> DataFrame:

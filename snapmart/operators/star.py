@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from snapmart.functions.dates import date_key, iso_week, padded_day_name, padded_month_name
 from snapmart.functions.keys import stable_id
 from snapmart.operators.series import with_deltas, with_moving_avg
-from snapmart.session import bounded_broadcast
 from snapmart.spec import COUNT_COLUMNS, DEFAULT_SPEC, LOCATION_KEY, FeedSpec
 
 FACT_COLUMNS: tuple[str, ...] = (
@@ -149,12 +148,12 @@ def to_star_fact(facts: DataFrame) -> DataFrame:
 
 def join_dates(df: DataFrame, dates: DataFrame, spec: FeedSpec = DEFAULT_SPEC) -> DataFrame:
     """Inner join on ``date_id`` to the date dimension (one row per observed day)."""
-    return df.join(bounded_broadcast(dates, spec.broadcast_max_rows), "date_id", "inner")
+    return df.join(dates, "date_id", "inner")
 
 
 def join_locations(df: DataFrame, locations: DataFrame, spec: FeedSpec = DEFAULT_SPEC) -> DataFrame:
     """Inner join on ``location_id`` to the location dimension."""
-    return df.join(bounded_broadcast(locations, spec.broadcast_max_rows), "location_id", "inner")
+    return df.join(locations, "location_id", "inner")
 
 
 def natural_key_fact(
@@ -171,15 +170,12 @@ def attach_location(
     rows: DataFrame, locations: DataFrame, spec: FeedSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """Join rows to their location record on country and null-safe province."""
-    loc = bounded_broadcast(
-        locations.select(
+    loc = locations.select(
             F.col("country_region").alias("_dim_country"),
             F.col("province_state").alias("_dim_province"),
             F.col("lat").alias("dim_lat"),
             F.col("long_").alias("dim_long"),
             "location_id",
-        ),
-        spec.broadcast_max_rows,
-    )
+        )
     cond = (rows["country_region"] == loc["_dim_country"]) & rows["province_state"].eqNullSafe(loc["_dim_province"])
     return rows.join(loc, cond, "inner").drop("_dim_country", "_dim_province")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from snapmart.functions.dates import file_date, file_name_for
 from snapmart.operators import cleanse, quality, star, views
 from snapmart.operators.series import with_deltas, with_moving_avg
-from snapmart.session import bounded_broadcast, cut_lineage
+from snapmart.session import cut_lineage
 from snapmart.sources import landing
 from snapmart.spec import CLEAN_KEY, DEFAULT_SPEC, LOCATION_KEY, FeedSpec
 from snapmart.plans.warehouse import Warehouse
@@ -105,7 +105,7 @@ def land_days(
     status = cut_lineage(day_status(manifest, wh.landed(), files, lines, spec))
     loadable = status.where(F.col("status") == "loaded").select("file_name")
     if not loadable.isEmpty():
-        keep = bounded_broadcast(loadable, spec.broadcast_max_rows)
+        keep = loadable
         parsed = landing.parse_lines(
             lines.join(keep, "file_name", "left_semi"), files.join(keep, "file_name", "left_semi"), spec
         )
@@ -114,12 +114,6 @@ def land_days(
     return status.select("file_date", "file_name", "status", rows.alias("rows_loaded"))
 
 
-def landed_rows_of(wh: Warehouse, names: DataFrame) -> DataFrame:
-    """Landed rows (all columns but ``_ingested_at``) of the given file names."""
-    keep = bounded_broadcast(names.select(F.col("file_name").alias("_source_file")).distinct(), wh.spec.broadcast_max_rows)
-    return wh.landed().join(keep, "_source_file", "left_semi").drop("_ingested_at")
-
-
 @dataclass
 class CleanRunReport:
     """What one ``bronze_to_silver`` run did."""
@@ -209,7 +203,7 @@ def bronze_to_silver(wh: Warehouse, only: DataFrame | None = None, raise_on_inva
     pending = cut_lineage(pending)
     if pending.isEmpty():
         return CleanRunReport(0, {}, [])
-    keep = bounded_broadcast(pending.withColumnRenamed("source_file", "_source_file"), spec.broadcast_max_rows)
+    keep = pending.withColumnRenamed("source_file", "_source_file")
     batch_raw = wh.landed().join(keep, "_source_file", "left_semi")
     batch, validation, stage_rows = clean_batch(wh, batch_raw, raise_on_invalid)
     merge_into_clean(wh, batch)
@@ -244,7 +238,7 @@ def pending_dates(wh: Warehouse) -> DataFrame:
     These are the dates of clean rows whose file is pending for gold: new dates,
     and older dates that stale rows of new files touched.
     """
-    files = bounded_broadcast(pending_gold_files(wh), wh.spec.broadcast_max_rows)
+    files = pending_gold_files(wh)
     dates = wh.read("clean").join(files, "source_file", "left_semi").select("report_date").distinct()
     known = wh.read("dim_date").select(F.col("full_date").alias("report_date"), F.lit(False).alias("is_new"))
     return dates.join(known, "report_date", "left").select(
@@ -363,7 +357,7 @@ def silver_to_gold(wh: Warehouse) -> int:
     files = cut_lineage(pending_gold_files(wh))
     if files.isEmpty():
         return 0
-    keep = bounded_broadcast(files, spec.broadcast_max_rows)
+    keep = files
     spans = wh.read("ledger").where(F.col("stage") == CLEAN_STAGE).join(keep, "source_file", "left_semi")
     lo, hi = spans.agg(F.min("first_date"), F.max("last_date")).first()
     clean = wh.read("clean")
@@ -418,6 +412,10 @@ def daily_run(wh: Warehouse, day: dt.date, files: DataFrame, lines: DataFrame) -
 def catch_up(wh: Warehouse, start: dt.date, end: dt.date, files: DataFrame, lines: DataFrame) -> DataFrame:
     """Run the daily job for each day of ``[start, end]`` in date order; returns every day's status.
 
+    Files that were landed earlier but not cleaned or loaded are finished first,
+    also when no day brings a new file. Every day's status is stored in the
+    table ``statuses``.
+
     The statuses of the whole range are computed in one job first, so days with
     nothing to land (already landed, missing or bad) are recorded without a
     run of their own; each day with a loadable file then gets its own daily
@@ -426,9 +424,13 @@ def catch_up(wh: Warehouse, start: dt.date, end: dt.date, files: DataFrame, line
     manifest = day_manifest(wh.spark, start, end, wh.spec)
     plan = cut_lineage(day_status(manifest, wh.landed(), files, lines, wh.spec))
     todo = [r["file_date"] for r in plan.where(F.col("status") == "loaded").select("file_date").orderBy("file_date").collect()]
+    bronze_to_silver(wh)
+    silver_to_gold(wh)
     for day in todo:
         daily_run(wh, day, files, lines)
     rows = F.when(F.col("status") == "loaded", F.col("data_lines")).otherwise(F.lit(0)).cast("bigint")
+    days = plan.select("file_date", "file_name", "status", rows.alias("rows_loaded"))
+    wh.append("statuses", days.withColumn("recorded_at", F.current_timestamp()))
     return plan.select("file_date", "file_name", "status", rows.alias("rows_loaded"))
 
 

@@ -269,6 +269,29 @@ SELECT CAST(date_trunc('week', full_date) AS DATE) AS week_start,
 FROM fact GROUP BY 1, 2, 3
 """
 
+COUNTRY_WEEKLY_GROWTH = FEED_CTES + """,
+weekly AS (
+  SELECT CAST(date_trunc('week', full_date) AS DATE) AS week_start, country_region,
+         CAST(sum(new_confirmed) AS BIGINT) AS new_cases, count(DISTINCT full_date) AS days
+  FROM fact GROUP BY 1, 2),
+grown AS (
+  SELECT w.*, p.new_cases AS previous_new_cases, w.new_cases - p.new_cases AS change,
+         (w.new_cases - p.new_cases) / CAST(nullif(p.new_cases, 0) AS DOUBLE) AS growth
+  FROM weekly w LEFT JOIN weekly p ON p.country_region = w.country_region AND p.week_start = w.week_start - 7)
+SELECT *, CASE WHEN growth IS NOT NULL THEN CAST(
+  row_number() OVER (PARTITION BY week_start ORDER BY growth DESC NULLS LAST, country_region) AS INTEGER) END AS rank
+FROM grown
+"""
+
+LOCATION_DOUBLING_TIME = FEED_CTES + """
+SELECT f.full_date, f.country_region, f.province_state, f.confirmed,
+       CAST(f.full_date - max(e.full_date) AS INTEGER) AS doubling_days
+FROM fact f LEFT JOIN fact e ON e.country_region = f.country_region
+  AND e.province_state IS NOT DISTINCT FROM f.province_state
+  AND e.full_date < f.full_date AND e.confirmed > 0 AND 2 * e.confirmed <= f.confirmed
+GROUP BY f.full_date, f.country_region, f.province_state, f.confirmed
+"""
+
 LOCATION_LATEST_SNAPSHOT = FEED_CTES + """
 SELECT country_region, province_state, report_date AS last_date, confirmed, deaths, recovered, active, days_reported
 FROM (SELECT *, row_number() OVER (PARTITION BY country_region, province_state ORDER BY report_date DESC) AS rk,

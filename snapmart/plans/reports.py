@@ -19,7 +19,7 @@ from snapmart.operators import analytics, cleanse, quality, series, star, views
 from snapmart.plans import pipeline
 from snapmart.plans.inputs import FeedInputs
 from snapmart.plans.warehouse import Warehouse
-from snapmart.session import bounded_broadcast, new_work_dir
+from snapmart.session import new_work_dir
 from snapmart.sources import feed, landing
 from snapmart.spec import CLEAN_KEY, DEFAULT_SPEC, LANDED_COLUMNS, FeedSpec
 
@@ -209,6 +209,16 @@ def weekly_new_cases(spark: SparkSession, base: str) -> DataFrame:
     return analytics.weekly_new_cases(facts(spark, base))
 
 
+def country_weekly_growth(spark: SparkSession, base: str) -> DataFrame:
+    """Where cases rise fastest: each country's change in new cases from week to week, ranked."""
+    return analytics.country_weekly_growth(facts(spark, base))
+
+
+def location_doubling_time(spark: SparkSession, base: str) -> DataFrame:
+    """How many days each location's confirmed count took to double, as of every date."""
+    return analytics.location_doubling_time(facts(spark, base))
+
+
 def location_latest_snapshot(spark: SparkSession, base: str) -> DataFrame:
     return analytics.location_latest_snapshot(FeedInputs(spark, base).clean())
 
@@ -331,7 +341,7 @@ def stamped_delivered_lines(spark: SparkSession, base: str) -> DataFrame:
     files = feed.landing_files(spark, base)
     lines = feed.landing_lines(spark, base)
     ok = landing.file_status(files, lines).where(F.col("status") == "ok").select("file_name")
-    keep = bounded_broadcast(ok, DEFAULT_SPEC.broadcast_max_rows)
+    keep = ok
     parsed = landing.parse_lines(lines.join(keep, "file_name", "left_semi"), files.join(keep, "file_name", "left_semi"))
     return landing.stamp_lineage(parsed)
 
@@ -358,7 +368,7 @@ def scan_files(spark: SparkSession, base: str, names_from: dt.date = dt.date(202
         .distinct()
         .where(file_date(F.col("file_name")) >= F.lit(names_from))
     )
-    keep = bounded_broadcast(names.withColumnRenamed("file_name", "_source_file"), DEFAULT_SPEC.broadcast_max_rows)
+    keep = names.withColumnRenamed("file_name", "_source_file")
     return raw.join(keep, "_source_file", "left_semi").select("_source_file", "_row_ord", *LANDED_COLUMNS)
 
 
@@ -378,7 +388,7 @@ def stacked_generations(spark: SparkSession, base: str) -> DataFrame:
     fi = FeedInputs(spark, base)
     manifest = pipeline.day_manifest(spark, fi.spec.feed_start, fi.spec.feed_end)
     status = pipeline.day_status(manifest, fi.raw, fi.landing_files, fi.landing_lines)
-    loaded = bounded_broadcast(status.where(F.col("status") == "loaded").select("file_name"), fi.spec.broadcast_max_rows)
+    loaded = status.where(F.col("status") == "loaded").select("file_name")
     parsed = landing.parse_lines(
         fi.landing_lines.join(loaded, "file_name", "left_semi"), fi.landing_files.join(loaded, "file_name", "left_semi")
     )
@@ -531,8 +541,3 @@ def clean_fact_reconciliation(spark: SparkSession, base: str) -> DataFrame:
         "matches",
         (F.col("clean_rows") == F.col("fact_rows")) & (F.col("clean_confirmed") == F.col("fact_confirmed")),
     )
-
-
-def replay_history_monthly(spark: SparkSession, base: str) -> DataFrame:
-    """Replay the landed history in file-date order, about a month of files per incremental run."""
-    return replay_history(spark, base, files_per_run=30)

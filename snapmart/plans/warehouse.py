@@ -100,6 +100,16 @@ LEDGER_SCHEMA = T.StructType(
     ]
 )
 
+STATUS_SCHEMA = T.StructType(
+    [
+        T.StructField("file_date", T.DateType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("rows_loaded", T.LongType()),
+        T.StructField("recorded_at", T.TimestampType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "landed": RAW_REPORTS_SCHEMA,
     "clean": CLEAN_SCHEMA,
@@ -107,6 +117,7 @@ TABLE_SCHEMAS = {
     "dim_location": DIM_LOCATION_SCHEMA,
     "fact": FACT_SCHEMA,
     "ledger": LEDGER_SCHEMA,
+    "statuses": STATUS_SCHEMA,
 }
 
 PARTITIONS = {"landed": "_source_file", "clean": "report_date", "fact": "date_id"}

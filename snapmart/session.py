@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared work folder and size-checked broadcasts."""
+"""Session-level helpers: the shared work folder and tables written to it."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -55,14 +54,3 @@ def write_parallelism(spark: SparkSession) -> int:
         return max(int(value), 1)
     except ValueError:
         return 200
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``broadcast(df)`` when ``df`` holds at most ``max_rows`` rows, else ``df``.
-
-    The count is one small job over a lookup table. Above the bound the join
-    falls back to a shuffle join, which adaptive execution can still switch to a
-    broadcast at run time.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

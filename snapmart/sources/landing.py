@@ -16,15 +16,14 @@ from pyspark.sql import functions as F
 
 from snapmart.functions.dates import file_date
 from snapmart.functions.text import null_if_token
-from snapmart.session import bounded_broadcast
 from snapmart.spec import DEFAULT_SPEC, LANDED_COLUMNS, FeedSpec
 
 BOM = "﻿"
 
 FILE_STATUSES = ("not_a_report", "no_rows", "unknown_header", "malformed", "ok")
 
-# A double-quoted CSV field, with doubled quotes inside.
-_QUOTED_FIELD = r'"([^"]|"")*"'
+# A double-quoted CSV field; one with doubled quotes inside is several matches in a row.
+_QUOTED_FIELD = r'"[^"]*"'
 
 
 def _header_map(spec: FeedSpec) -> Column:
@@ -125,7 +124,7 @@ def parse_lines(
         width = int(layouts.agg(F.max("header_size")).first()[0] or 0)
     width = max(width, 1)
     pos_cols = [f"pos_{c}" for c in LANDED_COLUMNS]
-    layouts = bounded_broadcast(layouts.select("file_name", *pos_cols), spec.broadcast_max_rows)
+    layouts = layouts.select("file_name", *pos_cols)
     text = F.regexp_replace(F.col("line"), "\r$", "")
     parsed = F.from_csv(text, _csv_schema(width), {"quote": '"', "escape": '"', "mode": "PERMISSIVE"})
     rows = (

@@ -117,8 +117,6 @@ class FeedSpec:
     min_landed_rows: int = 1_000_000
     # First date after which every fact row must carry a moving average.
     moving_avg_audit_after: dt.date = dt.date(2020, 1, 29)
-    # Largest lookup table (rows) that is broadcast to every task.
-    broadcast_max_rows: int = 1_000_000
     # Files written per table partition (day); raise it when one day of data
     # is too large for one task.
     files_per_partition: int = 1

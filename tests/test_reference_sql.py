@@ -30,6 +30,8 @@ PAIRS = [
     (reports.moving_avg_view, sql.MOVING_AVG_VIEW),
     (reports.country_daily_new_cases, sql.COUNTRY_DAILY_NEW_CASES),
     (reports.weekly_new_cases, sql.WEEKLY_NEW_CASES),
+    (reports.country_weekly_growth, sql.COUNTRY_WEEKLY_GROWTH),
+    (reports.location_doubling_time, sql.LOCATION_DOUBLING_TIME),
     (reports.location_latest_snapshot, sql.LOCATION_LATEST_SNAPSHOT),
     (reports.correction_events, sql.CORRECTION_EVENTS),
     (reports.reporting_gaps, sql.REPORTING_GAPS),
