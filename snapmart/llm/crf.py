@@ -24,7 +24,7 @@ from snapmart.llm.text import about, strings
 LETTERS = regex.compile(r"\p{L}+")
 UNKNOWN = "und"
 #: Documents that the field is fitted on at most, about, and windows of words taken from each.
-SAMPLE, WINDOWS, WINDOW = 1500, 4, 16
+SAMPLE, WINDOWS, WINDOW = 1000, 4, 16
 FEATURES, PER_WORD, LEXICON = 1 << 15, 24, 2000
 #: Letters of a word that its features look at: the first and the last ones.
 SEEN = 12
