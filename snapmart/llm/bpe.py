@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark import SparkContext
@@ -48,11 +49,10 @@ def encoding(ranks: bytes) -> tiktoken.Encoding:
 
 
 @functools.lru_cache(maxsize=2)
-def token_bytes(ranks: bytes) -> tuple[list[bytes], np.ndarray]:
-    """Each id's bytes and their number; ids that the file lacks have none."""
+def token_bytes(ranks: bytes) -> pa.Array:
+    """Each id's bytes; ids that the file lacks have none."""
     of = {int(rank): base64.b64decode(token) for token, rank in (line.split() for line in ranks.splitlines() if line)}
-    table = [of.get(i, b"") for i in range(max(of) + 1)]
-    return table, np.array([len(x) for x in table])
+    return pa.array([of.get(i, b"") for i in range(max(of) + 1)], pa.binary())
 
 
 def token_ids(text: Column, ranks: bytes) -> Column:
@@ -67,19 +67,22 @@ def token_ids(text: Column, ranks: bytes) -> Column:
     return encode_texts(text)
 
 
+def _joined(table: pa.Array, ids: pa.Array) -> Iterator[bytes]:
+    """The bytes of the ids, ``CHUNK`` ids at a time."""
+    for at in range(0, len(ids), CHUNK):
+        part = table.take(ids[at : at + CHUNK])
+        yield pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(part)], pa.int32()), part), b"")[0].as_py()
+
+
 def decoded(ids: Column, ranks: bytes) -> Column:
     """The bytes that the ids of each row stand for, in order; null for null. An id beyond the rank file is an error."""
     shared = SparkContext.getOrCreate().broadcast(ranks)  # one vocabulary: its size does not depend on the texts
 
     @F.arrow_udf(T.BinaryType())
     def decode_ids(rows: pa.Array) -> pa.Array:
-        table, sizes = token_bytes(shared.value)
-        flat = rows.flatten().to_numpy(zero_copy_only=False)
-        ends = np.concatenate([[0], np.cumsum(sizes[flat])]) if len(flat) else np.zeros(1, np.int64)
-        text = b"".join(map(table.__getitem__, flat.tolist()))
-        counts = rows.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-        at = ends[np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)].tolist()
-        return pa.array([text[a:b] if ok else None for a, b, ok in zip(at, at[1:], rows.is_valid().to_pylist(), strict=False)], pa.binary())
+        # Row by row, and without a Python object for each token: a row may hold millions of them.
+        table = token_bytes(shared.value)
+        return pa.array((b"".join(_joined(table, row.values)) if row.is_valid else None for row in rows), pa.binary())
 
     return decode_ids(ids)
 
