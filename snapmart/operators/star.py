@@ -125,11 +125,6 @@ def fact_columns_from_series() -> list:
     ]
 
 
-def fact_columns_from_series_names() -> list[str]:
-    """Names of the fact columns with natural keys."""
-    return list(FACT_COLUMNS)
-
-
 def fact_rows(clean: DataFrame, spec: FeedSpec = DEFAULT_SPEC) -> DataFrame:
     """Fact rows with natural keys: one per clean row.
 

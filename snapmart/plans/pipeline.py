@@ -291,7 +291,7 @@ def affected_series(
     since = cut_lineage(since.select(F.col("country_region").alias("_c"), F.col("province_state").alias("_p"), "_since"))
     earliest = since.agg(F.min("_since")).first()[0]
     if earliest is None:
-        return clean.limit(0).select(*star.fact_columns_from_series_names())
+        return star.fact_rows(clean.limit(0), spec)
     window_start = earliest - dt.timedelta(days=lookback_days)
 
     def rows_of(part: DataFrame, locations: DataFrame) -> DataFrame:
@@ -344,6 +344,18 @@ def merge_facts(wh: Warehouse, batch: DataFrame) -> None:
     wh.replace_partitions("fact", merged)
 
 
+def load_star(wh: Warehouse, touched: DataFrame) -> None:
+    """Bring the dimensions and the fact up to date with the clean rows ``touched``, already in the clean table.
+
+    Loading the same rows again changes nothing.
+    """
+    series = affected_series(wh.read("clean"), touched, wh.read("dim_location"), wh.spec)
+    batch = cut_lineage(star.to_star_fact(series))
+    insert_missing_dates(wh, touched)
+    insert_missing_locations(wh, touched)
+    merge_facts(wh, batch)
+
+
 def silver_to_gold(wh: Warehouse) -> int:
     """Load the star schema for the files cleaned since the last load; returns their number.
 
@@ -353,7 +365,6 @@ def silver_to_gold(wh: Warehouse) -> int:
     the fact rows into the touched date partitions, and writes the ledger
     last. Nothing pending: no change.
     """
-    spec = wh.spec
     files = cut_lineage(pending_gold_files(wh))
     if files.isEmpty():
         return 0
@@ -366,10 +377,7 @@ def silver_to_gold(wh: Warehouse) -> int:
     else:
         in_range = clean.where(F.col("report_date").between(F.lit(lo), F.lit(hi)))
         touched = cut_lineage(in_range.join(keep, "source_file", "left_semi"))
-    batch = cut_lineage(star.to_star_fact(affected_series(clean, touched, wh.read("dim_location"), spec)))
-    insert_missing_dates(wh, touched)
-    insert_missing_locations(wh, touched)
-    merge_facts(wh, batch)
+    load_star(wh, touched)
     wh.record(GOLD_STAGE, _rows_per_file(files, touched))
     return files.count()
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from snapmart.plans.inputs import FeedInputs
 from snapmart.sources import landing
 
 V4 = "FIPS,Admin2,Province_State,Country_Region,Last_Update,Lat,Long_,Confirmed,Deaths,Recovered,Active,Combined_Key,Incident_Rate,Case_Fatality_Ratio"
@@ -97,3 +98,31 @@ def test_parse_lines(spark):
     assert cr["case_fatality_ratio"] == "2.0"
     unknown = rows[("01-04-2023.csv", 1)]
     assert unknown["case_fatality_ratio"] == "2.0"
+
+
+def test_csv_folder_gives_files_and_lines_in_order(spark, small, tmp_path):
+    fi = FeedInputs(spark, small)
+    written: dict[str, list[str]] = {}
+    for r in fi.landing_lines.orderBy("file_name", "line_no").collect():
+        written.setdefault(r["file_name"], []).append(r["line"])
+    headers = {r["file_name"]: r["header"] for r in fi.landing_files.collect() if r["file_name"].endswith(".csv")}
+    for name, header in headers.items():
+        text = "".join(f"{x}\n" for x in [header, *written.get(name, [])]) if header else ""
+        (tmp_path / name).write_bytes(text.encode())
+    settings = {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        files, lines = landing.read_csv_folder(spark, str(tmp_path))
+        got: dict[str, list[str]] = {}
+        rows = sorted((r["file_name"], r["line_no"], r["line"]) for r in lines.collect())
+        status = {tuple(r) for r in landing.file_status(files, lines).collect()}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len({r[:2] for r in rows}) == len(rows)
+    for name, _, line in rows:
+        got.setdefault(name, []).append(line)
+    assert got == {name: x for name, x in written.items() if name in headers}
+    assert status == {tuple(r) for r in landing.file_status(fi.landing_files, fi.landing_lines).collect() if r["file_name"] in headers}

@@ -11,6 +11,8 @@ from snapmart.functions.dates import file_date
 from snapmart.operators import cleanse, quality
 from snapmart.plans import pipeline, reference_sql, reports
 from snapmart.plans.inputs import FeedInputs
+from snapmart.plans.warehouse import Warehouse
+from snapmart.session import new_work_dir
 from snapmart.testing.compare import diff, duckdb_over
 
 
@@ -86,3 +88,14 @@ def test_resume_date_on_empty_and_full(spark, small):
 
 def test_clean_view_columns(spark, small):
     assert cleanse.clean_view(FeedInputs(spark, small).clean()).columns == list(cleanse.CLEAN_COLUMNS)
+
+
+def test_gold_load_of_a_file_without_clean_rows(spark, small):
+    fi = FeedInputs(spark, small)
+    wh = Warehouse(spark, new_work_dir(spark, "no-rows"), lookups=(fi.aliases, fi.excluded))
+    nowhere = {c: F.lit(None).cast("string") for c in ("country_region", "country_region_v1")}
+    wh.append("landed", fi.raw.where(F.col("_source_file") == "06-01-2021.csv").withColumns(nowhere))
+    pipeline.bronze_to_silver(wh, raise_on_invalid=False)
+    assert pipeline.silver_to_gold(wh) == 1
+    assert wh.read("fact").isEmpty()
+    assert pipeline.silver_to_gold(wh) == 0
