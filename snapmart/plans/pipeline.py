@@ -203,8 +203,9 @@ def bronze_to_silver(wh: Warehouse, only: DataFrame | None = None, raise_on_inva
     pending = cut_lineage(pending)
     if pending.isEmpty():
         return CleanRunReport(0, {}, [])
-    keep = pending.withColumnRenamed("source_file", "_source_file")
-    batch_raw = wh.landed().join(keep, "_source_file", "left_semi")
+    # At most one name for each day of the feed; as a filter they reach the scan, which a join's keys don't.
+    names = [r["source_file"] for r in pending.collect()]
+    batch_raw = wh.landed().where(F.col("_source_file").isin(names))
     batch, validation, stage_rows = clean_batch(wh, batch_raw, raise_on_invalid)
     merge_into_clean(wh, batch)
     wh.record(CLEAN_STAGE, _rows_per_file(pending, batch))

@@ -24,7 +24,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -142,8 +142,8 @@ class Warehouse:
         schema = TABLE_SCHEMAS[table]
         try:
             df = self.spark.read.schema(schema).parquet(self.path(table))
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+        except AnalysisException as failure:
+            return self._nothing_written(failure, schema)
         return df.select(*[f.name for f in schema.fields])
 
     def read_partitions(self, table: str, values: DataFrame) -> DataFrame:
@@ -161,10 +161,16 @@ class Warehouse:
         pattern = f"{self.path(table)}/{part}=" + ("{" + ",".join(names) + "}" if len(names) > 1 else names[0])
         try:
             df = self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(pattern)
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+        except AnalysisException as failure:
+            return self._nothing_written(failure, schema)
         return df.select(*[f.name for f in schema.fields])
 
+    def _nothing_written(self, failure: AnalysisException, schema: T.StructType) -> DataFrame:
+        """No rows, if a read failed because its path doesn't exist; any other failure must not pass for an empty table."""
+        if failure.getCondition() != "PATH_NOT_FOUND":
+            raise failure
+        return self.spark.createDataFrame([], schema)
+
     def exists(self, table: str) -> bool:
         """Whether the table holds at least one row."""
         return not self.read(table).isEmpty()
@@ -177,38 +183,38 @@ class Warehouse:
         base = spread(self.spark.read.parquet(self.landed_base)).select(*[f.name for f in RAW_REPORTS_SCHEMA.fields])
         return base.unionByName(own)
 
-    def _by_partition(self, df: DataFrame, part: str) -> DataFrame:
-        """Cluster rows so each task writes whole partitions (``spec.files_per_partition`` files each).
+    def _by_partition(self, df: DataFrame, part: str, piece: Column) -> DataFrame:
+        """Cluster rows so that each task writes whole pieces of partitions.
 
         Without this every task would write a file into every partition it
-        holds rows of. A fixed task count keeps the writes parallel; spreading a
-        partition over several files keeps one large day from landing in one
-        task on a big cluster.
+        holds rows of. A fixed task count keeps the writes parallel; ``piece``
+        numbers the pieces of a partition of more than ``spec.rows_per_file``
+        rows, so that a large day doesn't fall to one task.
         """
-        n = write_parallelism(self.spark)
-        k = self.spec.files_per_partition
-        if k <= 1:
-            return df.repartition(n, part)
-        spread = F.pmod(F.xxhash64(*[c for c in df.columns if c != part]), F.lit(k))
-        return df.repartition(n, F.col(part), spread)
+        return df.repartition(write_parallelism(self.spark), F.col(part), piece)
 
     def append(self, table: str, df: DataFrame) -> None:
         schema = TABLE_SCHEMAS[table]
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         part = PARTITIONS.get(table)
         if part:
-            self._by_partition(out, part).write.mode("append").partitionBy(part).parquet(self.path(table))
+            piece = F.floor(F.col("_row_ord") / self.spec.rows_per_file)
+            self._by_partition(out, part, piece).write.mode("append").partitionBy(part).parquet(self.path(table))
         else:
             out.write.mode("append").parquet(self.path(table))
 
     def replace_partitions(self, table: str, df: DataFrame) -> None:
         """Overwrite exactly the partitions present in ``df`` (dynamic partition overwrite).
 
-        ``df`` must not read from the table itself; checkpoint it first.
+        ``df`` must not read from the table itself; checkpoint it first. It is
+        read twice: first to count the rows of its largest partition.
         """
         schema = TABLE_SCHEMAS[table]
         part = PARTITIONS[table]
-        out = self._by_partition(df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]), part)
+        largest = df.groupBy(part).count().agg(F.max("count")).first()[0] or 0
+        pieces = F.lit(-(-largest // self.spec.rows_per_file) or 1)
+        out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        out = self._by_partition(out, part, F.pmod(F.xxhash64(*[c for c in out.columns if c != part]), pieces))
         (
             out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

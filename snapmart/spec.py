@@ -117,9 +117,8 @@ class FeedSpec:
     min_landed_rows: int = 1_000_000
     # First date after which every fact row must carry a moving average.
     moving_avg_audit_after: dt.date = dt.date(2020, 1, 29)
-    # Files written per table partition (day); raise it when one day of data
-    # is too large for one task.
-    files_per_partition: int = 1
+    # Rows of a table partition (day or landed file) that one task writes, about.
+    rows_per_file: int = 5_000_000
 
     @property
     def file_name_regex(self) -> str:

@@ -2,7 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
+import pytest
+from pyspark.sql import functions as F
+
 from snapmart.plans import reports
+from snapmart.plans.inputs import FeedInputs
+from snapmart.plans.warehouse import Warehouse
+from snapmart.session import cut_lineage, new_work_dir
+from snapmart.spec import DEFAULT_SPEC
 
 
 def _plan(df) -> str:
@@ -31,3 +40,25 @@ def test_series_window_shares_one_exchange(spark, small):
     windows = plan.count("Window [")
     assert windows >= 1
     assert plan.count("Exchange hashpartitioning(country_region") == 1
+
+
+def test_pending_file_names_reach_the_scan(spark, small):
+    landed = reports._feed_warehouse(spark, small, "names").landed()
+    scan = next(x for x in _plan(landed.where(F.col("_source_file").isin("06-01-2021.csv", "06-02-2021.csv"))).splitlines() if "FileScan" in x)
+    assert "In(_source_file" in scan.split("PushedFilters:")[1]
+
+
+def test_large_day_is_written_by_several_tasks(spark, small):
+    fi, root = FeedInputs(spark, small), new_work_dir(spark, "large-day")
+    wh = Warehouse(spark, root, spec=replace(DEFAULT_SPEC, rows_per_file=100), lookups=(fi.aliases, fi.excluded))
+    day = cut_lineage(fi.clean().withColumn("report_date", F.lit("2021-06-01").cast("date")))
+    wh.replace_partitions("clean", day)
+    assert len(wh.read("clean").inputFiles()) > 1
+    assert wh.read("clean").count() == day.count() > 100
+
+
+def test_unreadable_table_is_not_taken_for_an_empty_one(spark, tmp_path):
+    wh = Warehouse(spark, "nosuchscheme://warehouse")
+    with pytest.raises(Exception, match="nosuchscheme"):
+        wh.read("clean")
+    assert Warehouse(spark, str(tmp_path)).read("clean").isEmpty()
