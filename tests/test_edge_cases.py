@@ -1,8 +1,9 @@
-"""Values at the edges of what the column functions and checks accept. All rows are made up for the tests."""
+"""Values at the edges of what the column functions and checks accept. Rows written out here are made up for the tests."""
 
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from snapmart.functions.dates import parse_report_date
 from snapmart.functions.text import coerce_count
 from snapmart.operators import analytics, quality, series
+from snapmart.plans import reports
+from snapmart.plans.inputs import FeedInputs
 from snapmart.sources.landing import _QUOTED_FIELD
 
 DAY = dt.date(2021, 3, 1)
@@ -65,3 +68,41 @@ def test_weekly_growth_ranks(spark):
     facts = spark.createDataFrame([(DAY + dt.timedelta(d), c, n) for c, d, n in weeks], "full_date date, country_region string, new_confirmed long")
     rows = {r["country_region"]: r for r in analytics.country_weekly_growth(facts).where(F.col("week_start") > DAY).collect()}
     assert [(c, rows[c]["growth"], rows[c]["rank"]) for c in "ABCD"] == [("A", 2.0, 1), ("B", None, None), ("C", 2.0, 2), ("D", None, None)]
+
+
+def test_growth_and_forecast_follow_an_exponential(spark):
+    # x: ln(1 + mean) grows by 0.1 a day for 20 days. y: too few rows for a trend.
+    rows = [(DAY + dt.timedelta(i), c, None, math.expm1(0.1 * i)) for c, n in (("x", 20), ("y", 13)) for i in range(n)]
+    facts = spark.createDataFrame(rows, "full_date date, country_region string, province_state string, moving_avg_7d double")
+    last = analytics.latest_fact_date(facts)
+    assert last == DAY + dt.timedelta(19)
+    (fit,) = analytics.growth_rate_fit(facts, last).collect()
+    assert (fit["country_region"], fit["rows_used"], fit["slope"]) == ("x", 20, pytest.approx(0.1))
+    days = analytics.new_case_forecast(facts, last).orderBy("horizon_days").collect()
+    assert [r["forecast_date"] for r in days] == [last + dt.timedelta(h) for h in range(1, 8)]
+    assert [r["forecast_new_cases"] for r in days] == pytest.approx([math.expm1(0.1 * (19 + h)) for h in range(1, 8)])
+
+
+def test_quantiles_of_new_cases(spark):
+    facts = spark.range(1, 102).select(F.lit(DAY).alias("full_date"), F.col("id").alias("new_confirmed"))
+    assert [tuple(r) for r in analytics.approx_new_case_quantiles(facts).collect()] == [(DAY, 101, 51, 91)]
+
+
+def test_delivered_lines_join_the_landed_rows(spark, small):
+    landed, stacked = FeedInputs(spark, small).raw, reports.stacked_generations(spark, small)
+    added = stacked.join(landed.select("_source_file").distinct(), "_source_file", "left_anti")
+    new = {r["file_name"]: r["rows_loaded"] for r in reports.backfill(spark, small).where("status = 'loaded'").collect()}
+    assert {r["_source_file"]: r["count"] for r in added.groupBy("_source_file").count().collect()} == new != {}
+    assert stacked.count() == landed.count() + sum(new.values())
+
+
+def test_lines_of_a_load_share_its_time(spark, small):
+    stamped = reports.stamped_delivered_lines(spark, small)
+    assert stamped.select("_ingested_at").distinct().count() == 1
+    assert stamped.where(F.col("_source_file").isNull() | F.col("_row_ord").isNull()).isEmpty()
+
+
+def test_clean_table_and_fact_agree(spark, small):
+    days = reports.clean_fact_reconciliation(spark, small).collect()
+    assert all(r["matches"] for r in days)
+    assert sum(r["clean_rows"] for r in days) == FeedInputs(spark, small).clean().count() > 0
