@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snapmart.llm.text import strings
+from snapmart.llm.text import free_name, strings
 from snapmart.session import cut_lineage, write_parallelism
 
 SHINGLE, RADIUS = 3, 3
@@ -155,7 +155,13 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE, radius: int = RADIUS,
 
 
 def one_of_each(docs: DataFrame, words: int = SHINGLE, radius: int = RADIUS, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one row, that of the smallest key, for each group of near-duplicates; rows without a key are dropped."""
-    groups = near_duplicates(docs, words, radius, key, text)
-    kept = groups.where(F.col(key) == F.col("component_id")).select(key)
-    return docs.join(kept, key, "left_semi").dropDuplicates([key]).select(docs.columns)
+    """``docs`` with exactly one row for each group of near-duplicates: that of the smallest key, a null one being the last.
+
+    Rows are told apart by a number of their own, so different texts stay, even if they share a key or have none.
+    """
+    row = free_name(docs, "row")
+    order = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.monotonically_increasing_id().alias("number"))
+    stored = cut_lineage(docs.withColumn(row, order))  # written, as the numbers could differ if they were computed again
+    groups = near_duplicates(stored, words, radius, row, text)
+    kept = groups.select(F.col(row)["number"].alias("number"), F.col("component_id")["number"].alias("first")).where("number = first")
+    return stored.join(kept, stored[row]["number"] == kept["number"], "left_semi").select(docs.columns)

@@ -76,6 +76,14 @@ def test_groups_equal_brute_force(spark):
     assert sorted(r["doc_id"] for r in simhash.one_of_each(documents(spark, texts)).collect()) == sorted(set(group))
 
 
+def test_one_row_of_each_group_whatever_its_key(spark):
+    random.seed(12)
+    one, two, three, four = (" ".join(random.choices(WORDS, k=60)) for _ in range(4))
+    rows = [(1, one), (1, two), (None, three), (None, four), (None, one), (7, two), (2, three), (None, four)]
+    kept = simhash.one_of_each(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == sorted([(1, one), (1, two), (2, three), (0, four)])
+
+
 def test_small_tiles_find_the_same_links(spark):
     rng = np.random.default_rng(1)
     start = rng.integers(0, 2**63, 8, dtype=np.uint64)
