@@ -11,7 +11,7 @@ from snapmart.sources.feed import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop documents that have no language: without letters, or with none that holds half of the words."""
+    """Drop documents without letters or whose words have no clear language; those that switch languages stay."""
     return crf.with_known_language(docs, crf.fit(docs))
 
 

@@ -201,16 +201,16 @@ def fit(docs: DataFrame, sample: int = SAMPLE, text: str = "text", lang: str = "
 
 
 def identify(text: Column, model: Field) -> Column:
-    """(lang, score, runs) of each whole text.
+    """(lang, score, sure, runs) of each whole text.
 
-    ``score`` is the expected share of ``lang`` among the words, and ``runs``
-    lists the stretches (first_word, words, lang) of one language, words being
-    runs of letters. A null text and one without letters have ``und``, 0 and no
+    ``score`` is the expected share of ``lang`` among the words, ``sure`` the
+    mean probability of each word's likeliest language, and ``runs`` lists the stretches (first_word, words, lang) of one language, words being
+    runs of letters. A null text and one without letters have ``und``, 0, 0 and no
     run. Languages of equal share go by their names.
     """
     shared = SparkContext.getOrCreate().broadcast(model)  # its size is fixed by FEATURES and LEXICON
 
-    @F.arrow_udf("struct<lang:string,score:double,runs:array<struct<first_word:int,words:int,lang:string>>>")
+    @F.arrow_udf("struct<lang:string,score:double,sure:double,runs:array<struct<first_word:int,words:int,lang:string>>>")
     def label_words(texts: pa.Array) -> pa.Array:
         out: list[dict] = []
         waiting: list[list[str]] = []
@@ -229,20 +229,23 @@ def identify(text: Column, model: Field) -> Column:
                 size = 0
         label()
         run = pa.struct([("first_word", pa.int32()), ("words", pa.int32()), ("lang", pa.string())])
-        return pa.array(out, pa.struct([("lang", pa.string()), ("score", pa.float64()), ("runs", pa.list_(run))]))
+        return pa.array(out, pa.struct([("lang", pa.string()), ("score", pa.float64()), ("sure", pa.float64()), ("runs", pa.list_(run))]))
 
     return label_words(text)
 
 
 def _summary(rates: np.ndarray, languages: list[str]) -> dict:
     if not len(rates):
-        return {"lang": UNKNOWN, "score": 0.0, "runs": []}
+        return {"lang": UNKNOWN, "score": 0.0, "sure": 0.0, "runs": []}
     share, best = rates.mean(0, dtype=np.float64), rates.argmax(1)
     at = np.flatnonzero(np.diff(best, prepend=-1))
     runs = [{"first_word": a, "words": b - a, "lang": languages[x]} for a, b, x in zip(at.tolist(), [*at[1:].tolist(), len(best)], best[at].tolist(), strict=True)]
-    return {"lang": languages[int(share.argmax())], "score": float(min(share.max(), 1.0)), "runs": runs}
+    return {"lang": languages[int(share.argmax())], "score": float(min(share.max(), 1.0)), "sure": float(min(rates.max(1).mean(dtype=np.float64), 1.0)), "runs": runs}
 
 
 def with_known_language(docs: DataFrame, model: Field, least: float = 0.5, text: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text has no language of at least the share ``least``."""
-    return docs.where(identify(F.col(text), model)["score"] >= least)
+    """``docs`` without the rows whose words have no clear language: their likeliest ones have a mean probability under ``least``.
+
+    A text may switch between languages, none of which needs to lead.
+    """
+    return docs.where(identify(F.col(text), model)["sure"] >= least)

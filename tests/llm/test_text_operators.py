@@ -200,6 +200,16 @@ def test_text_without_letters_and_switching_text(spark):
     assert crf.fit(docs.limit(0)).languages == ["und"]
 
 
+def test_text_in_three_languages_is_kept(spark):
+    spoken = {"en": WORDS, "de": "der fluss und die alte mühle stehen noch immer nördlich zwischen wiesen wäldern".split(), "fr": "une rivière coule près du vieux moulin où deux frères élevaient leurs abeilles".split()}
+    random.seed(5)
+    docs = spark.createDataFrame([(lang, " ".join(random.choices(words, k=60))) for _ in range(20) for lang, words in spoken.items()], "lang string, text string")
+    mixed = " ".join(w for words in spoken.values() for w in words[:12])
+    model = crf.fit(docs)
+    assert documents(spark, [mixed]).select(crf.identify(F.col("text"), model)["score"]).first()[0] < 0.5
+    assert crf.with_known_language(documents(spark, [mixed, "12"]), model).count() == 1
+
+
 def test_quality_of_held_out_documents(spark, data_dir):
     labels = spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet")
     rows = queries.document_quality(spark, f"{data_dir}/sf0.01").where("held_out").join(labels, "doc_id").collect()
