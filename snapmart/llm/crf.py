@@ -19,17 +19,19 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapmart.llm.text import about, strings
+from snapmart.llm.text import strings
 
 LETTERS = regex.compile(r"\p{L}+")
 UNKNOWN = "und"
-#: Documents that the field is fitted on at most, about, and windows of words taken from each.
-SAMPLE, WINDOWS, WINDOW = 1000, 4, 16
+#: Documents of each language that the field is fitted on at most, about, and windows of words taken from each.
+SAMPLE, WINDOWS, WINDOW = 250, 4, 16
 FEATURES, PER_WORD, LEXICON = 1 << 15, 24, 2000
 #: Letters of a word that its features look at: the first and the last ones.
 SEEN = 12
 #: Words labelled in one numpy step, words in a block of it, and distinct words a task remembers.
 STEP, BLOCK, REMEMBERED = 400_000, 32, 200_000
+#: Probabilities (words by languages) that fitting holds at once.
+FITTED = 1 << 20
 
 
 def features(word: str, lexicon: frozenset[str] | set[str]) -> list[int]:
@@ -129,12 +131,12 @@ class Field:
 def fit_field(windows: list[tuple[str, list[str]]], turns: int = 30, seed: int = 7) -> Field:
     """Fit a field on windows of words of known language, by the gradient of their likelihood.
 
-    The windows are put together to sequences of four, of one language or
-    several, so that the field also learns where a text may switch.
+    The windows are put together to sequences of four full ones' length, of one
+    language or several, so that the field also learns where a text may switch.
     """
     random = np.random.default_rng(seed)
-    languages = sorted({lang for lang, _ in windows})
-    windows = [(languages.index(lang), words) for lang, words in windows if len(words) == WINDOW]
+    languages = sorted({lang for lang, words in windows if words})
+    windows = [(languages.index(lang), words) for lang, words in windows if words]
     counts: dict[str, int] = {}
     for _, words in windows:
         for w in words:
@@ -142,32 +144,44 @@ def fit_field(windows: list[tuple[str, list[str]]], turns: int = 30, seed: int =
     lexicon = frozenset(sorted(counts, key=lambda w: (-counts[w], w))[:LEXICON])
     labels = max(1, len(languages))
     weights, steps = np.zeros((FEATURES, labels)), np.zeros((labels, labels))
-    if labels == 1 or not windows:
+    if labels == 1:
         return Field(languages or [UNKNOWN], weights, np.exp(steps), lexicon)
-    by_language = [[w for lang, w in windows if lang == x] for x in range(labels)]
+    by_language: list[list[list[str]]] = [[] for _ in languages]
+    for lang, words in windows:
+        by_language[lang].append(words)
     known = {w: i for i, w in enumerate(counts)}
     found = np.array([features(w, lexicon) for w in known])
-    rows, truth = [], []
-    for lang, words in windows:
-        others = [int(x) if random.random() < 0.3 and by_language[x] else lang for x in random.integers(0, labels, 3)]
-        rows.append([known[w] for part in [words, *(by_language[x][random.integers(len(by_language[x]))] for x in others)] for w in part])
-        truth.append(np.repeat([lang, *others], WINDOW))
-    word, truth = np.array(rows).T, np.eye(labels)[np.array(truth).T]
-    moves = np.einsum("tsi,tsj->ij", truth[:-1], truth[1:])
-    total, squares, step_squares = truth.size / labels, np.full(weights.shape, 1e-8), np.full(steps.shape, 1e-8)
+    length = 4 * WINDOW
+    word, truth = np.empty((length, len(windows)), np.int64), np.empty((length, len(windows)), np.int64)
+    for i, (lang, words) in enumerate(windows):
+        at, part, x = 0, words, lang
+        while at < length:
+            part = part[: length - at]
+            word[at : at + len(part), i], truth[at : at + len(part), i] = [known[w] for w in part], x
+            at += len(part)
+            x = int(random.integers(labels)) if random.random() < 0.3 else lang
+            part = by_language[x][random.integers(len(by_language[x]))]
+    moves = np.bincount((truth[:-1] * labels + truth[1:]).ravel(), minlength=labels**2).reshape(labels, labels)
+    total, squares, step_squares = word.size, np.full(weights.shape, 1e-8), np.full(steps.shape, 1e-8)
+    held = max(1, FITTED // (length * labels))
     for _ in range(turns):
         score = weights[found].sum(1)
-        emission, change = np.exp(score - score.max(1, keepdims=True))[word], np.exp(steps)
-        forward, backward = messages(emission, change)
-        both = forward * backward
-        both /= both.sum(-1, keepdims=True)
-        pairs = forward[:-1, :, :, None] * change * (emission[1:] * backward[1:])[:, :, None, :]
-        pairs /= pairs.sum((2, 3), keepdims=True)
-        gap = (truth - both).reshape(-1, labels)
-        by_word = np.stack([np.bincount(word.ravel(), gap[:, x], len(known)) for x in range(labels)], 1)
+        rates, change = np.exp(score - score.max(1, keepdims=True)), np.exp(steps)
+        by_word, pairs = np.zeros((len(known), labels)), np.zeros((labels, labels))
+        for at in range(0, len(windows), held):
+            here = word[:, at : at + held]
+            emission = rates[here]
+            forward, backward = messages(emission, change)
+            both = forward * backward
+            both /= both.sum(-1, keepdims=True)
+            after = emission[1:] * backward[1:]
+            before = forward[:-1] / ((forward[:-1] @ change) * after).sum(-1, keepdims=True)
+            pairs += change * (before.reshape(-1, labels).T @ after.reshape(-1, labels))
+            for x in range(labels):
+                by_word[:, x] += np.bincount(here.ravel(), ((truth[:, at : at + held] == x) - both[:, :, x]).ravel(), len(known))
         slope = np.stack([np.bincount(found.ravel(), np.repeat(by_word[:, x], PER_WORD), FEATURES) for x in range(labels)], 1) / total - 1e-6 * weights
         slope[0] = 0
-        step_slope = (moves - pairs.sum((0, 1))) / total
+        step_slope = (moves - pairs) / total
         squares += slope**2
         step_squares += step_slope**2
         weights += 0.3 * slope / np.sqrt(squares)
@@ -176,28 +190,34 @@ def fit_field(windows: list[tuple[str, list[str]]], turns: int = 30, seed: int =
 
 
 def _windows(languages: DataFrame, lang: str, text: str) -> DataFrame:
-    """(lang, words): ``WINDOWS`` windows of ``WINDOW`` words from each text, evenly spread over it."""
+    """(lang, words): ``WINDOWS`` windows of ``WINDOW`` words from each text, evenly spread over it; a shorter text is one window."""
 
     @F.arrow_udf("array<array<string>>")
     def cut(texts: pa.Array) -> pa.Array:
         out = []
         for x in strings(texts):
             words = LETTERS.findall(x.lower())
-            at = sorted({int(i) for i in np.linspace(0, len(words) - WINDOW, WINDOWS)}) if len(words) >= WINDOW else []
-            out.append([words[i : i + WINDOW] for i in at])
+            at = sorted({int(i) for i in np.linspace(0, max(0, len(words) - WINDOW), WINDOWS)})
+            out.append([words[i : i + WINDOW] for i in at if words])
         return pa.array(out, pa.list_(pa.list_(pa.string())))
 
     return languages.select(F.col(lang).alias("lang"), F.explode(cut(F.col(text))).alias("words"))
 
 
 def fit(docs: DataFrame, sample: int = SAMPLE, text: str = "text", lang: str = "lang") -> Field:
-    """Fit a field on windows of words from about ``sample`` documents of known language.
+    """Fit a field on windows of words from about ``sample`` documents of each language, or all if it has fewer.
 
-    Rows without text or language, and texts of under 16 words, teach nothing.
-    If nothing is left, every text with letters gets ``und``.
+    So a rare language is learnt as well as a frequent one. Rows without
+    language or letters teach nothing, and copies of a text count once. If
+    nothing is left, every text with letters gets ``und``.
     """
-    known = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(lang, text)
-    return fit_field(sorted((r["lang"], r["words"]) for r in _windows(about(known, sample, text), lang, text).collect()))
+    known = docs.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(F.col(lang).alias("lang"), F.xxhash64(text).alias("hash"), F.col(text).alias("text"))
+    sizes = dict(known.groupBy("lang").agg(F.approx_count_distinct("hash", 0.02)).collect())  # a row for each language, as in the field
+    if not sizes:
+        return fit_field([])
+    shares = F.create_map(*(F.lit(x) for name, n in sizes.items() for x in (name, 1.0 if n <= sample else sample / n)))
+    chosen = known.where(F.pmod(F.xxhash64("hash", F.lit("sample")), F.lit(1 << 30)) < shares[F.col("lang")] * (1 << 30))
+    return fit_field(sorted((r["lang"], r["words"]) for r in _windows(chosen, "lang", "text").distinct().collect()))
 
 
 def identify(text: Column, model: Field) -> Column:

@@ -210,6 +210,17 @@ def test_text_in_three_languages_is_kept(spark):
     assert crf.with_known_language(documents(spark, [mixed, "12"]), model).count() == 1
 
 
+def test_rare_languages_and_short_texts_are_learnt(spark):
+    random.seed(6)
+    rare, short = "der fluss und die alte mühle stehen noch immer nördlich".split(), "une rivière coule près du vieux moulin".split()
+    rows = [("en", " ".join(random.choices(WORDS, k=40))) for _ in range(3000)]
+    rows += [("de", " ".join(random.choices(rare, k=40))) for _ in range(2)] + [("fr", " ".join(random.choices(short, k=6))) for _ in range(9)]
+    model = crf.fit(spark.createDataFrame(rows, "lang string, text string"), sample=40)
+    assert model.languages == ["de", "en", "fr"]
+    found = documents(spark, [" ".join(rare), " ".join(WORDS), " ".join(short)]).orderBy("doc_id").select(crf.identify(F.col("text"), model)["lang"]).collect()
+    assert [r[0] for r in found] == ["de", "en", "fr"]
+
+
 def test_quality_of_held_out_documents(spark, data_dir):
     labels = spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet")
     rows = queries.document_quality(spark, f"{data_dir}/sf0.01").where("held_out").join(labels, "doc_id").collect()
