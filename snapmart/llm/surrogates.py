@@ -25,6 +25,12 @@ from snapmart.llm.text import strings
 GIVEN_NAMES = [
     "Alice Amelia Anna Barbara Caroline Charlotte Claire Daniela Elena Emily Emma Greta Hannah Ingrid Isabel Julia Katharina Laura Linda Lucia Margaret Maria Mary Olivia Patricia Sarah Sophie Susan Teresa Ursula Victoria".split(),
     "Albert Alexander Andrew Antonio Benjamin Carlos Charles Daniel David Edward Fernando François George Henry James Jean John Joseph Jürgen Louis Manuel Michael Oliver Patrick Peter Robert Stefan Thomas Wilhelm William".split(),
+    "Aisha Amina Ananya Anjali Deepa Divya Fatima Kavita Lakshmi Layla Meera Neha Nisha Pooja Priya Shreya Sunita Yasmin Zainab".split(),
+    "Abdullah Ahmed Amit Arjun Ashok Hassan Ibrahim Khalid Mehmet Mohammed Mustafa Omar Rahul Rajesh Sanjay Sunil Suresh Vijay Vikram Yusuf".split(),
+    "Akiko Ayumi Chiamaka Chidinma Folake Haruka Keiko Ngozi Sakura Thandiwe Yetunde Yoko Yumiko".split(),
+    "Chinedu Emeka Hiroshi Kenji Kwame Oluwaseun Sipho Takashi Takeshi Tunde Yuki".split(),
+    "Agnieszka Amanda Astrid Beatriz Camila Carmen Christina Deborah Elizabeth Francesca Giulia Jennifer Jessica Karen Katarzyna Kimberly Lisa Magdalena Michelle Nancy Natalia Rebecca Sandra Sofia Stephanie Susanne Svetlana Tatiana".split(),
+    "Alejandro Anthony Brian Christopher Diego Dmitri Eric Francesco Giovanni Giuseppe Gustav Hans Jeffrey Jonathan Juan Kevin Krzysztof Lars Luca Matthew Miguel Nicholas Pablo Paul Pedro Philippe Pierre Richard Ronald Ryan Sergei Stephen Steven Timothy Vladimir".split(),
     "Анна Вера Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
     "Александр Алексей Борис Владимир Дмитрий Иван Николай Павел Сергей Юрий".split(),
     "Αικατερίνη Άννα Δήμητρα Ελένη Ιωάννα Μαρία Σοφία".split(),
@@ -37,16 +43,28 @@ ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóúàèìò
 HEX = ["0123456789", "abcdef"]
 
 _NAME = r"[^\W\d_a-zà-öø-ÿа-яα-ω][^\W\d_]+"
+#: Numbers as they are written inside a country: 3-3-4 digits, or an area code after a 0. Dates and social security numbers aren't.
+_NATIONAL = (
+    r"(?<!\d[./-])(?:(?:1[ .-])?[2-9]\d{2}(?:-\d{3}-| \d{3} |\.\d{3}\.)\d{4}"
+    r"|(?!\d\d[ ./-]\d\d[ ./-]\d{4}|\d{3}-\d\d-\d{4})(?=(?:[ ./-]?\d){9})0(?:0[1-9]\d|[1-9]\d{0,3})[ ./-]\d{2,8}(?:[ .-]\d{2,4}){0,4})(?!\w|[.-]\d)"
+)
 #: Entities begin where no word goes on, which is tested first as it rules out most places.
 ENTITIES = re.compile(
     r"(?<!\w)(?:(?P<email>(?<![.+-])[\w.+-]++@[\w-]++(?:\.[\w-]++)+)"
     r"|(?P<ip>(?<!\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d))"
-    r"|(?P<phone>(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})|\(\d{3}\))(?:[ .-]?\d{2,4}){2,4}(?!\d))"
+    r"|(?P<phone>(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})|\(\d{3}\))(?:[ .-]?\d{2,4}){2,4}(?!\d)"
+    rf"|{_NATIONAL})"
     r"|(?P<secret>(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+)(?!\w))"
     r"|(?P<iban>[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w))"
     r"|(?P<card>(?<!\.)\d(?:[ -]?\d){12,18}(?!\d))"
     r"|(?P<ssn>(?<!-)\d{3}-\d{2}-\d{4}(?![\w-]))"
-    rf"|(?P<person>(?:(?:{'|'.join(TITLES)})\.? {_NAME}(?: {_NAME})?|(?:{'|'.join(n for names in GIVEN_NAMES for n in names)}) {_NAME})))"
+    rf"|(?P<person>(?=[^\W\d_a-zà-öø-ÿа-яα-ω])(?:(?:{'|'.join(TITLES)})\.? {_NAME}(?: {_NAME})?|(?:{'|'.join(n for names in GIVEN_NAMES for n in names)}) {_NAME})))"
+)
+_FULL = rf"{_NAME}(?:[ ]{_NAME}){{1,2}}"
+#: Full names that the words around them tell: how people introduce themselves, sign, or are written before their address.
+INTRODUCED = re.compile(
+    r"(?<!\w)(?:[Mm]y name is|I am called|[Ff]ull name:|Name:|Author:|[Ss]igned by|[Ww]ritten by|[Rr]egards,|[Ss]incerely,|[Ii]ch heiße|[Mm]ein Name ist|Grüßen,?|[Jj]e m'appelle|Cordialement,|[Mm]e llamo|Atentamente,|[Мм]еня зовут|[Μμ]ε λένε)"
+    rf"\s+({_FULL})|(?<!\w)({_FULL})(?=,? ?[<(][\w.+-]+@| (?:was born|lives in|wohnt in|wurde am|habite à|vive en|nació)(?!\w))"
 )
 
 
@@ -143,7 +161,10 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
         return _address(text, key)
     if kind == "phone":
         country = re.match(r"\+\d{1,3}(?=[ .(-])", text)
-        at = country.end() if country else 0
+        if not country:  # a leading 0 or 1 is no part of the number itself and stays
+            lead = lambda number: next(c if c in "01" else "" for c in number if c.isdigit())
+            return _digits(text, key, "phone", lambda made: lead(made) == lead(text))
+        at = country.end()
         return text[:at] + _digits(text[at:], key, "phone" + text[:at])
     if kind == "card":
         valid = luhn(text)
@@ -155,12 +176,22 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
     return text[:2] + reworded(text[2:], key, kind + text[:2]) if kind == "iban" else _digits(text, key, kind)
 
 
+def told_names(text: str, matches: list[re.Match]) -> set[str]:
+    """Full names that the words around them or an e-mail address in the text tell."""
+    names = {m[1] or m[2] for m in INTRODUCED.finditer(text)}
+    for m in matches:
+        if m.lastgroup == "email" and len(parts := re.findall(r"[^\W\d_]{2,}", m[0].partition("@")[0])) == 2:
+            names |= {name for a, b in (parts, parts[::-1]) if (name := f"{a.capitalize()} {b.capitalize()}") in text}
+    return names
+
+
 def mask_text(text: str, key: bytes) -> tuple[str, list[dict]]:
     """The text with surrogates, and where they are in it. Names of a person are replaced where they stand alone, too."""
     parts, found, at, size = [], [], 0, 0
     matches = list(ENTITIES.finditer(text))
-    if names := {w for m in matches if m.lastgroup == "person" for w in m[0].split(" ") if w.rstrip(".") not in TITLES}:
-        matches = re.finditer(rf"{ENTITIES.pattern}|(?P<name>(?<!\w)(?:{'|'.join(sorted(names))})(?!\w))", text)
+    told = told_names(text, matches)
+    if names := told | {w for x in [*told, *(m[0] for m in matches if m.lastgroup == "person")] for w in x.split(" ") if w.rstrip(".") not in TITLES}:
+        matches = re.finditer(rf"{ENTITIES.pattern}|(?P<name>(?<!\w)(?:{'|'.join(sorted(names, key=lambda n: (-len(n), n)))})(?!\w))", text)
     for m in matches:
         made = surrogate(m.lastgroup, m[0], key)
         parts += [text[at : m.start()], made]

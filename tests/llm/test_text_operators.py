@@ -160,6 +160,18 @@ def test_masked_text_keeps_its_form(spark):
     assert surrogates.luhn(card) and all(one["text"][e["start"] :].startswith(e["surrogate"]) for e in one["entities"])
 
 
+def test_national_phone_numbers_and_names_beyond_titles():
+    for secret in ("415-555-0132", "415.555.0132", "1-415-555-0132", "020 7946 0958", "030/1234567", "01 23 45 67 89"):
+        made, found = surrogates.mask_text(f"Call {secret} today.", KEY)
+        assert secret not in made and [e["kind"] for e in found] == ["phone"] and len(made) == len(f"Call {secret} today.")
+    for text in ("On 01-22-2020 and 2020-01-22 there were 12 345 678 of 001 002 003 004.", "New York and Machine Learning"):
+        assert surrogates.mask_text(text, KEY) == (text, [])
+    # People made up for the test.
+    for text in ("We met Priya Sharma there.", "My name is Xiulan Zhou.", "Xiulan Zhou <xz@shop.example.org> wrote.", "Ask Xiulan Zhou: xiulan.zhou@shop.example.org"):
+        made, _ = surrogates.mask_text(f"{text} Thanks.", KEY)
+        assert not any(name in made for name in ("Priya", "Sharma", "Xiulan", "Zhou")) and made.endswith(" Thanks.")
+
+
 # ------------------------------------------------------------------ languages, quality
 
 
