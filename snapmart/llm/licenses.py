@@ -1,8 +1,9 @@
 """Find license notices by how well a known text helps to compress them.
 
 Each line that may be a notice is compressed alone and with every template as a
-raw zstandard dictionary. The template that saves most names the license, if the
-words that differ between the two are few and no number differs.
+raw zstandard dictionary. The template that saves most names the license, if few
+words and no number differ in the part of the line that follows it. A part of a
+line must hold the license's name and version, or follow the template for long.
 """
 
 from __future__ import annotations
@@ -33,6 +34,23 @@ TEMPLATES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0. This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     "CC0-1.0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work. CC0 1.0 Universal Public Domain Dedication.",
 }
+#: How a license is named, with its version, in lower-case words; one without an entry goes by its identifier.
+NAMES = {
+    "MIT": r"mit licen[cs]e",
+    "Apache-2.0": r"apache licen[cs]e version 2(\.0)?",
+    "GPL-3.0": r"general public licen[cs]e version 3(\.0)?",
+    "GPL-2.0": r"general public licen[cs]e version 2(\.0)?",
+    "BSD-3-Clause": r"bsd 3-clause licen[cs]e",
+    "MPL-2.0": r"mozilla public licen[cs]e v(ersion)? 2\.0",
+    "CC-BY-4.0": r"cc by 4\.0|attribution 4\.0",
+    "CC-BY-SA-4.0": r"cc by-sa 4\.0|attribution-sharealike 4\.0",
+    "CC-BY-NC-4.0": r"cc by-nc 4\.0|attribution-noncommercial 4\.0",
+    "CC0-1.0": r"cc0 1\.0",
+}
+#: Words that a part of a line follows a template for at least: with the license's name in it, and without.
+SHORT, LONG = 4, 12
+#: Words shortly before a notice that deny it.
+DENIED = {"not", "never", "longer", "isn", "without"}
 #: What a text must hold, in any case, for its lines to be candidates.
 HINTS = "licen[cs]e|permission is hereby|redistribut|copyright|public license|creative commons"
 _HINT = re.compile(HINTS, re.IGNORECASE)
@@ -53,18 +71,34 @@ def _dictionaries(templates: tuple[tuple[str, str], ...]) -> list[tuple[str, lis
     return made
 
 
-def differences(words: list[str], template: list[str]) -> tuple[list[str], list[str]]:
-    """(added, missing) words of a block against the part of the template that it follows."""
-    parts = [m for m in SequenceMatcher(None, template, words, autojunk=False).get_matching_blocks() if m.size]
-    if not parts:
-        return words, template
-    added, missing, at = [], [], parts[0].a
-    end = 0
-    for m in parts:
-        added += words[end : m.b]
-        missing += template[at : m.a]
-        at, end = m.a + m.size, m.b + m.size
-    return added + words[end:], missing
+def differences(words: list[str], template: list[str], name: str, different: float) -> tuple[list[str], list[str]] | None:
+    """(added, missing) words of the part of a block that follows the template, or None if no part does.
+
+    The whole block is tried first, then its parts between two runs of common words, the one with most common words first.
+    """
+    runs = [m for m in SequenceMatcher(None, template, words, autojunk=False).get_matching_blocks() if m.size]
+    spans = []
+    for i in range(len(runs)):
+        added: list[str] = []
+        missing: list[str] = []
+        common = 0
+        for j in range(i, len(runs)):
+            if j > i:
+                before = runs[j - 1]
+                added = added + words[before.b + before.size : runs[j].b]
+                missing = missing + template[before.a + before.size : runs[j].a]
+            common += runs[j].size
+            start, end = runs[i].b, runs[j].b + runs[j].size
+            if i == 0 and j == len(runs) - 1:
+                spans.append((len(words) + 1, 0, len(words), words[:start] + added + words[end:], missing))
+            spans.append((common, start, end, added, missing))
+    for common, start, end, added, missing in sorted(spans, key=lambda x: (-x[0], x[1])):
+        if len(added) + len(missing) > different * (end - start) or any(c.isdigit() for w in added + missing for c in w):
+            continue
+        named = common >= SHORT and re.search(rf"(?<!\S)(?:{name})(?!\S)", " ".join(words[start:end]))
+        if common > len(words) or ((named or common >= LONG) and DENIED.isdisjoint(words[max(0, start - 3) : start])):
+            return added, missing
+    return None
 
 
 @functools.lru_cache(maxsize=20_000)
@@ -78,9 +112,8 @@ def license_of(block: str, templates: tuple[tuple[str, str], ...], different: fl
     alone = len(zstandard.ZstdCompressor(level=19, write_content_size=False).compress(text))
     saved = [(1 - len(compressor.compress(text)) / alone, name, known) for name, known, compressor in _dictionaries(templates)]
     for share, name, known in sorted(saved, key=lambda x: (-x[0], x[1])):
-        added, missing = differences(words, known)
-        if share > 0 and len(added) + len(missing) <= different * len(words) and not any(c.isdigit() for w in added + missing for c in w):
-            return name, share, tuple(added), tuple(missing)
+        if share > 0 and (found := differences(words, known, NAMES.get(name, re.escape(name.lower())), different)):
+            return name, share, tuple(found[0]), tuple(found[1])
     return None
 
 

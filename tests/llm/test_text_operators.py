@@ -254,6 +254,20 @@ def test_licenses(spark):
     assert sorted((r["doc_id"], r["license"], r["start"]) for r in found) == [(2, "MIT", 11), (3, "CC-BY-NC-4.0", 0)]
 
 
+def test_licenses_in_other_words():
+    known = tuple(licenses.TEMPLATES.items())
+    for text, name in {
+        "This software is licensed under the MIT License.": "MIT",
+        "This file is distributed under the MIT license.": "MIT",
+        "All of our own source code here is licensed under the Apache License, Version 2.0, unless noted.": "Apache-2.0",
+        "The photos in this long report are licensed under CC BY-SA 4.0 by their authors.": "CC-BY-SA-4.0",
+        "You may copy the manual under the GNU General Public License, version 2 if you like.": "GPL-2.0",
+    }.items():
+        assert [n["license"] for n in licenses.notices(text, known)] == [name], text
+    for text in ("This file is not licensed under the MIT license.", "Our tools are all licensed under the Apache License, Version 1.1.", "He wrote a book about the MIT License and its history."):
+        assert licenses.notices(text, known) == [], text
+
+
 def test_url_rules(spark):
     cases = {
         "https://A.Example.NET/en/1?x=1": ("a.example.net", "/en/1", "example.net/en/", "allow"),
