@@ -4,7 +4,8 @@ The tree is fitted on a bounded sample and every vector is put into its leaf. A
 query walks the tree best bin first: a priority queue always opens the nearest
 cell next. How many leaves it visits is widened until the sample's own queries,
 compared with brute force, reach the recall asked for. Leaves are gathered in
-shards of bounded size, and each shard is compared with the queries that visit it.
+shards of bounded size, and each shard is compared with the queries that visit it,
+which are taken in blocks of bounded size, too.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ SAMPLE, BRANCHES, LEAF = 8000, 8, 64
 RECALL, TRIALS = 0.97, 200
 #: Vectors in a shard, about, and queries compared with it in one numpy step.
 SHARD, STEP = 1 << 14, 128
+#: Queries in a block, about, that one task compares with a shard.
+ASKED = 1 << 14
 
 
 def matrix(rows: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -143,6 +146,14 @@ def top(scores: np.ndarray, rows: np.ndarray, query: np.ndarray, k: int) -> tupl
     return at[order], exact[order]
 
 
+def in_blocks(stored: DataFrame, asked: DataFrame, size: int = ASKED) -> tuple[DataFrame, DataFrame]:
+    """Both tables with a ``block``: a shard's queries are dealt over blocks of about ``size``, each of which gets all of its rows."""
+    blocks = cut_lineage(asked.groupBy("shard").agg(F.ceil(F.count("*") / size).cast("long").alias("blocks")))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    one = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    return stored.join(blocks, "shard").withColumn("block", every).drop("blocks"), asked.join(blocks, "shard").withColumn("block", one).drop("blocks")
+
+
 def neighbours(vectors: DataFrame, is_query: Column, k: int = 20, key: str = "vec_id", vector: str = "embedding", sample: int = SAMPLE, recall: float = RECALL) -> DataFrame:
     """(query_id, rank, key, score): the ``k`` nearest rows found for each row that ``is_query`` names.
 
@@ -188,7 +199,7 @@ def neighbours(vectors: DataFrame, is_query: Column, k: int = 20, key: str = "ve
                 yield pa.RecordBatch.from_pylist(out, pa.schema([("shard", pa.int32()), ("id", pa.int64()), ("vector", batch["vector"].type), ("leaves", pa.list_(pa.int32()))]))
 
     kind = placed.schema["vector"].dataType.simpleString()
-    asked = placed.where("asks").select("id", "vector").mapInArrow(ask, f"shard int, id long, vector {kind}, leaves array<int>")
+    asked = cut_lineage(placed.where("asks").select("id", "vector").mapInArrow(ask, f"shard int, id long, vector {kind}, leaves array<int>"))
 
     def compare(rows: pa.Table, queries: pa.Table) -> pa.Table:
         found: list[tuple[np.ndarray, ...]] = []
@@ -205,7 +216,7 @@ def neighbours(vectors: DataFrame, is_query: Column, k: int = 20, key: str = "ve
         parts = [np.concatenate(x) for x in zip(*found, strict=True)] if found else [[], [], []]
         return pa.table({"query_id": pa.array(parts[0], pa.int64()), "id": pa.array(parts[1], pa.int64()), "score": pa.array(parts[2], pa.float64())})
 
-    stored = placed.select(shard.alias("shard"), "id", "vector", "leaf")
-    found = stored.groupBy("shard").cogroup(asked.groupBy("shard")).applyInArrow(compare, "query_id long, id long, score double")
+    stored, asked = in_blocks(placed.select(shard.alias("shard"), "id", "vector", "leaf"), asked)
+    found = stored.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block")).applyInArrow(compare, "query_id long, id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(key), "score")

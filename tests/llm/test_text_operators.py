@@ -317,6 +317,16 @@ def test_neighbours_reach_recall(spark):
     assert vectors.neighbours(df.where("vec_id < 3"), F.col("vec_id") == 0).count() == 2
 
 
+def test_queries_of_a_shard_are_dealt_over_blocks(spark):
+    stored = spark.range(30).selectExpr("cast(id % 2 as int) as shard", "id")
+    asked = spark.range(1000).selectExpr("cast(if(id < 990, 0, 1) as int) as shard", "id")
+    rows, queries_ = vectors.in_blocks(stored, asked, 100)
+    sizes = queries_.groupBy("shard", "block").count().collect()
+    assert len(sizes) == 11 and max(r["count"] for r in sizes) < 200
+    pairs = rows.alias("r").join(queries_.alias("q"), ["shard", "block"]).select("shard", "r.id", "q.id")
+    assert pairs.count() == pairs.distinct().count() == 15 * 1000
+
+
 def test_likelihood_prefers_the_corpus(spark):
     random.seed(8)
     lines = [" ".join(WORDS[i : i + 8]) for i in range(12)]
