@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapmart.llm import bpe, crf, decontaminate, licenses, likelihood, quality, simhash, surrogates, urls, vectors
+from snapmart.llm import bpe, crf, decontaminate, licenses, likelihood, periodic, quality, simhash, styletree, surrogates, urls, vectors, whitening
 from snapmart.sources.feed import read_table
 
 #: Key for surrogates in queries over sample tables; give ``surrogates.masked`` a secret one in production.
@@ -93,3 +93,32 @@ def token_digests(docs: DataFrame, ranks: bytes | None = None) -> DataFrame:
         "decoded_sha256": F.sha2(bpe.decoded(ids, ranks), 256),
     }
     return bpe.encode(docs, ranks).select("doc_id", *(x.alias(name) for name, x in digests.items()))
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Every page's main text and its length in characters."""
+    pages = styletree.main_text(read_table(spark, base, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The most repetitive run of every text, and digests of all runs and of the text without what they repeat."""
+    found = docs.select("doc_id", periodic.periodic(F.col("text")).alias("found")).select("doc_id", "found.*")
+    # Runs come by start and period, so the first of equally repetitive ones stays.
+    more = lambda best, run: best["start"].isNull() | (run["length"] * best["period"] > best["length"] * run["period"])
+    none = F.lit(None).cast("struct<start: long, length: long, period: long>")
+    best = F.reduce("runs", none, lambda best, run: F.when(more(best, run), run).otherwise(best))
+    line = lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+    return found.withColumn("best", best).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.*",
+        F.floor(1000 * F.col("best.length") / F.col("best.period")).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def whitened_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Every vector on the 32 directions of greatest variance, each scaled to variance one."""
+    return whitening.whitened(read_table(spark, base, "embeddings")).withColumn("deviation", F.col("deviation").try_cast("long"))
