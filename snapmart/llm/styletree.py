@@ -249,7 +249,8 @@ def main_text(pages: DataFrame, url: str = "url", html: str = "html", into: str
     counts = cut_lineage(parsed.select("site", "page", "feature.*").groupBy("site", "node", "kind", "id").agg(F.count_distinct("page").alias("pages"), F.max("inside").alias("inside")))
     everywhere = template(counts.groupBy("node", "kind", "id").agg(F.sum("pages").alias("pages"), F.max("inside").alias("inside"))).first()
     common = frozenset(everywhere["low"]) if everywhere else frozenset()
-    sites = template(counts.where("site != ''"), "site").select(F.col("site").alias(site), F.coalesce("low", F.array().cast("array<long>")).alias(low))
+    # Written out, the table's size is known before the join, so that pages are only moved if it is too large to send to them.
+    sites = cut_lineage(template(counts.where("site != ''"), "site").select(F.col("site").alias(site), F.coalesce("low", F.array().cast("array<long>")).alias(low)))
 
     @F.arrow_udf("string")
     def extract(column: pa.Array, lows: pa.Array) -> pa.Array:
