@@ -94,6 +94,11 @@ def flag_excluded(
     return joined.withColumn("is_excluded", F.col("_excluded_name").isNotNull()).drop("_excluded_name")
 
 
+def report_date(raw: DataFrame, spec: FeedSpec = DEFAULT_SPEC) -> Column:
+    """The date a landed row reports on: that of its last update, else its file's."""
+    return F.coalesce(parse_report_date(_unified(raw, "last_update")), file_date(F.col("_source_file"), spec.file_suffix))
+
+
 def annotate_rows(
     raw: DataFrame, aliases: DataFrame, excluded: DataFrame, spec: FeedSpec = DEFAULT_SPEC
 ) -> DataFrame:

@@ -10,8 +10,8 @@ ledger, the dimensions), writes its data before its ledger rows, and merges
 idempotently, so a rerun after a stop at any point finishes the work without
 repeats or loss. Any split of the input into runs, in any order, converges on
 the one-batch result: last-wins across batches follows the file date and line
-position stored with each clean row, and the fact is recomputed from each
-affected location's earliest touched date.
+position stored with each clean row, and the fact is recomputed for the rows that
+a changed clean row counts in.
 """
 
 from __future__ import annotations
@@ -19,10 +19,10 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from snapmart.functions.dates import file_date, file_name_for
+from snapmart.functions.dates import date_key, file_date, file_name_for
 from snapmart.operators import cleanse, quality, star, views
 from snapmart.operators.series import with_deltas, with_moving_avg
 from snapmart.session import cut_lineage
@@ -46,7 +46,7 @@ def day_manifest(spark, start: dt.date, end: dt.date, spec: FeedSpec = DEFAULT_S
 
 
 def landed_names(landed: DataFrame) -> DataFrame:
-    """Distinct file names of the landed layer."""
+    """Distinct file names of landed rows or of the catalogue of landed files."""
     return landed.select(F.col("_source_file").alias("file_name")).distinct()
 
 
@@ -96,22 +96,39 @@ def land_days(
 ) -> DataFrame:
     """Land every manifest day whose delivered file is loadable; return the status of each day.
 
-    The status table is materialised before anything is written, so it reports
-    this run's outcome; the rows of all loadable files are parsed and appended
-    in one write, with one load time for the run. Bad or missing days are
-    reported and skipped. A rerun finds the files landed and adds nothing.
+    The statuses are stored first, so they report this run's outcome even if it
+    stops half-way; the rows of all loadable files are parsed and stored in one
+    write, with one load time for the run. Bad or missing days are reported and
+    skipped. A rerun finds the files landed and adds nothing.
     """
     spec = wh.spec
-    status = cut_lineage(day_status(manifest, wh.landed(), files, lines, spec))
+    status = cut_lineage(day_status(manifest, wh.landed_files(), files, lines, spec))
+    rows = F.when(F.col("status") == "loaded", F.col("data_lines")).otherwise(F.lit(0)).cast("bigint")
+    report = status.select("file_date", "file_name", "status", rows.alias("rows_loaded"))
+    wh.append("statuses", report.withColumn("recorded_at", F.current_timestamp()))
     loadable = status.where(F.col("status") == "loaded").select("file_name")
     if not loadable.isEmpty():
-        keep = loadable
         parsed = landing.parse_lines(
-            lines.join(keep, "file_name", "left_semi"), files.join(keep, "file_name", "left_semi"), spec
+            lines.join(loadable, "file_name", "left_semi"), files.join(loadable, "file_name", "left_semi"), spec
         )
-        wh.append("landed", landing.stamp_lineage(parsed))
-    rows = F.when(F.col("status") == "loaded", F.col("data_lines")).otherwise(F.lit(0)).cast("bigint")
-    return status.select("file_date", "file_name", "status", rows.alias("rows_loaded"))
+        counts = status.where(F.col("status") == "loaded").select(F.col("file_name").alias("_source_file"), F.col("data_lines").alias("rows"))
+        wh.land(landing.stamp_lineage(parsed), counts)
+    return report
+
+
+def day_statuses(wh: Warehouse) -> DataFrame:
+    """One row for each day that a run was asked to land: file_date, status, rows_loaded, rows_kept, new_cases.
+
+    The status is the last one that says more than that the day was landed before.
+    ``rows_kept`` counts the clean rows that come from the day's file, ``new_cases``
+    sums the fact's new cases dated that day.
+    """
+    outcome = F.struct(F.col("status") != "already_loaded", "recorded_at")
+    last = wh.read("statuses").groupBy("file_date", "file_name").agg(F.max_by(F.struct("status", "rows_loaded"), outcome).alias("last"))
+    kept = wh.read("clean").groupBy(F.col("source_file").alias("file_name")).agg(F.count("*").alias("rows_kept"))
+    cases = wh.read("fact").groupBy("date_id").agg(F.sum("new_confirmed").alias("new_cases"))
+    joined = last.join(kept, "file_name", "left").withColumn("date_id", date_key(F.col("file_date"))).join(cases, "date_id", "left")
+    return joined.select("file_date", "last.*", "rows_kept", "new_cases").fillna(0, ["rows_kept", "new_cases"])
 
 
 @dataclass
@@ -125,7 +142,7 @@ class CleanRunReport:
 
 def pending_files(wh: Warehouse) -> DataFrame:
     """Landed files the clean layer has not processed (files that gave no rows count as processed)."""
-    names = wh.landed().select(F.col("_source_file").alias("source_file")).distinct()
+    names = wh.landed_files().select(F.col("_source_file").alias("source_file"))
     return names.join(wh.processed(CLEAN_STAGE), "source_file", "left_anti")
 
 
@@ -267,120 +284,151 @@ def insert_missing_locations(wh: Warehouse, rows: DataFrame) -> None:
     wh.append("dim_location", batch.join(known, cond, "left_anti"))
 
 
+def _same_location(rows: DataFrame, locations: DataFrame) -> Column:
+    """Join condition to a table that names locations ``_c`` (country) and ``_p`` (province)."""
+    return (rows["country_region"] == locations["_c"]) & rows["province_state"].eqNullSafe(locations["_p"])
+
+
 def affected_series(
     clean: DataFrame,
-    touched: DataFrame,
-    known_locations: DataFrame,
+    changed: DataFrame,
+    known: tuple[DataFrame, DataFrame],
     spec: FeedSpec = DEFAULT_SPEC,
-    lookback_days: int = 92,
+    reach_days: int = 92,
 ) -> DataFrame:
     """Fact rows to (re)compute, with natural keys.
 
-    ``touched`` holds the clean rows of newly processed files. For each
-    affected location, with ``since`` its earliest touched date, the fact rows
-    dated ``since`` or later are recomputed from those rows plus the
-    location's ``spec.history_rows`` latest earlier rows (enough for the lag
-    and the whole moving-average frame).
-
-    The earlier rows are first looked for in the ``lookback_days`` before the
-    earliest ``since``, which prunes the clean table's date partitions. Only
-    locations already in ``known_locations`` that find fewer rows there than
-    needed (long reporting gaps) read their whole history; a location seen for
-    the first time has no earlier rows outside the touched ones.
+    ``changed`` holds the keys of clean rows that were added, changed or removed. A
+    row counts in its own fact row and in those of the location's next
+    ``spec.history_rows`` rows: in the change of the next one and the averages of the
+    rest. For each location these are computed from its first changed date to that
+    many rows after its last one, with as many earlier rows for the first window.
+
+    The rows on both sides are first looked for within ``reach_days``, which prunes
+    the clean table's date partitions. Only locations that have fewer rows there
+    than needed, though there may be more beyond, read their whole history. ``known``
+    are the dimensions of dates and locations before this load; a location that
+    isn't among them has no rows but the changed ones.
     """
-    since = touched.groupBy(*LOCATION_KEY).agg(F.min("report_date").alias("_since"))
-    since = cut_lineage(since.select(F.col("country_region").alias("_c"), F.col("province_state").alias("_p"), "_since"))
-    earliest = since.agg(F.min("_since")).first()[0]
-    if earliest is None:
+    dates, locations = known
+    span = changed.groupBy(*LOCATION_KEY).agg(F.min("report_date").alias("_since"), F.max("report_date").alias("_until"))
+    span = cut_lineage(span.select(F.col("country_region").alias("_c"), F.col("province_state").alias("_p"), "_since", "_until"))
+    since, until = span.agg(F.min("_since"), F.max("_until")).first()
+    if since is None:
         return star.fact_rows(clean.limit(0), spec)
-    window_start = earliest - dt.timedelta(days=lookback_days)
-
-    def rows_of(part: DataFrame, locations: DataFrame) -> DataFrame:
-        cond = (part["country_region"] == locations["_c"]) & part["province_state"].eqNullSafe(locations["_p"])
-        return part.join(locations, cond, "inner").drop("_c", "_p")
-
-    latest_first = Window.partitionBy(*LOCATION_KEY).orderBy(F.col("report_date").desc())
-
-    def latest_older(rows: DataFrame) -> DataFrame:
-        older = rows.where(F.col("report_date") < F.col("_since"))
-        ranked = older.withColumn("_rank", F.row_number().over(latest_first))
-        return ranked.where(F.col("_rank") <= spec.history_rows).drop("_rank")
-
-    recent = rows_of(clean.where(F.col("report_date") >= F.lit(window_start)), since)
-    history = cut_lineage(latest_older(recent))
-    found = history.groupBy(F.col("country_region").alias("_c"), F.col("province_state").alias("_p")).agg(
-        F.count(F.lit(1)).alias("_found")
-    )
-    known = known_locations.select(F.col("country_region").alias("_kc"), F.col("province_state").alias("_kp"))
-    short = (
-        since.join(found, (since["_c"] == found["_c"]) & since["_p"].eqNullSafe(found["_p"]), "left")
-        .select(since["_c"], since["_p"], since["_since"], F.coalesce(found["_found"], F.lit(0)).alias("_found"))
-        .where(F.col("_found") < spec.history_rows)
-        .join(known, (F.col("_c") == F.col("_kc")) & F.col("_p").eqNullSafe(F.col("_kp")), "left_semi")
-        .select("_c", "_p", "_since")
-    )
-    short = cut_lineage(short)
-    if not short.isEmpty():
-        deep = latest_older(rows_of(clean, short))
-        short_keys = short.select("_c", "_p")
-        kept = history.join(
-            short_keys, (history["country_region"] == short_keys["_c"]) & history["province_state"].eqNullSafe(short_keys["_p"]),
-            "left_anti",
+    begin, end = since - dt.timedelta(days=reach_days), until + dt.timedelta(days=reach_days)
+    date = F.col("report_date")
+    side = F.when(date < F.col("_since"), -1).when(date > F.col("_until"), 1).otherwise(0)
+
+    def flanks(rows: DataFrame) -> DataFrame:
+        apart = F.abs(F.datediff(date, F.when(F.col("_side") < 0, F.col("_since")).otherwise(F.col("_until"))))
+        nearest = F.row_number().over(Window.partitionBy(*LOCATION_KEY, "_side").orderBy(apart))
+        return rows.where(F.col("_side") != 0).withColumn("_rank", nearest).where(F.col("_rank") <= spec.history_rows).drop("_rank")
+
+    def rows_of(part: DataFrame, wanted: DataFrame) -> DataFrame:
+        return part.join(wanted, _same_location(part, wanted), "inner").drop("_c", "_p").withColumn("_side", side)
+
+    near = rows_of(clean.where(date.between(F.lit(begin), F.lit(end))), span)
+    beside = cut_lineage(flanks(near))
+    first, last = dates.agg(F.min("full_date"), F.max("full_date")).first()
+    before, after = first is not None and first < begin, last is not None and last > end
+    if before or after:
+        count = beside.groupBy(F.col("country_region").alias("_fc"), F.col("province_state").alias("_fp")).agg(
+            F.count_if(F.col("_side") < 0).alias("_before"), F.count_if(F.col("_side") > 0).alias("_after")
         )
-        history = kept.unionByName(deep)
-    window_input = recent.where(F.col("report_date") >= F.col("_since")).unionByName(history)
-    series = with_moving_avg(with_deltas(window_input), spec=spec)
-    return series.where(F.col("report_date") >= F.col("_since")).select(*star.fact_columns_from_series())
+        few = (F.coalesce("_before", F.lit(0)) < spec.history_rows) & before | (F.coalesce("_after", F.lit(0)) < spec.history_rows) & after
+        short = span.join(count, (F.col("_c") == F.col("_fc")) & F.col("_p").eqNullSafe(F.col("_fp")), "left").where(few).select(*span.columns)
+        seen = locations.select(F.col("country_region").alias("_kc"), F.col("province_state").alias("_kp"))
+        short = cut_lineage(short.join(seen, (F.col("_c") == F.col("_kc")) & F.col("_p").eqNullSafe(F.col("_kp")), "left_semi"))
+        if not short.isEmpty():
+            beside = beside.join(short.select("_c", "_p"), _same_location(beside, short), "left_anti").unionByName(flanks(rows_of(clean, short)))
+    series = with_moving_avg(with_deltas(near.where(F.col("_side") == 0).unionByName(beside)), spec=spec)
+    return series.where(F.col("_side") >= 0).select(*star.fact_columns_from_series())
 
 
-def merge_facts(wh: Warehouse, batch: DataFrame) -> None:
+def merge_facts(wh: Warehouse, batch: DataFrame, corrected: DataFrame | None = None) -> DataFrame:
     """Upsert star fact rows: a batch row replaces the stored row of its (date, location), others are inserted.
 
-    Only the date partitions the batch touches are read and rewritten.
+    Stored rows of ``corrected`` keys (date_id, location_id) that the batch doesn't
+    hold are removed. Only date partitions in which a row differs are rewritten.
+    Returns the rows that are new or differ, with ``change``: added or changed.
     """
+    key = ["date_id", "location_id"]
     batch = cut_lineage(batch)
-    existing = wh.read_partitions("fact", batch.select("date_id"))
-    kept = existing.join(batch.select("date_id", "location_id"), ["date_id", "location_id"], "left_anti")
-    merged = cut_lineage(kept.unionByName(batch.select(*kept.columns)))
-    wh.replace_partitions("fact", merged)
-
-
-def load_star(wh: Warehouse, touched: DataFrame) -> None:
+    dates = batch.select("date_id") if corrected is None else batch.select("date_id").unionByName(corrected.select("date_id"))
+    existing = wh.read_partitions("fact", dates)
+    values = [c for c in existing.columns if c not in key]
+    old = existing.select(*key, F.struct(*values).alias("_old"))
+    compared = batch.join(old, key, "left").where(~F.struct(*values).eqNullSafe(F.col("_old")))
+    change = F.when(F.col("_old").isNull(), "added").otherwise("changed")
+    changes = cut_lineage(compared.select(*existing.columns, change.alias("change")))
+    replaced, touched = changes.select(*key), changes.select("date_id")
+    if corrected is not None:
+        gone = cut_lineage(existing.select(*key).join(corrected, key, "left_semi").join(batch, key, "left_anti"))
+        replaced, touched = replaced.unionByName(gone), touched.unionByName(gone.select("date_id"))
+    touched = cut_lineage(touched.distinct())
+    if not touched.isEmpty():
+        kept = wh.read_partitions("fact", touched).join(replaced, key, "left_anti")
+        wh.replace_partitions("fact", cut_lineage(kept.unionByName(changes.drop("change"))), touched)
+    return changes
+
+
+def load_star(wh: Warehouse, touched: DataFrame, corrections: DataFrame | None = None) -> DataFrame:
     """Bring the dimensions and the fact up to date with the clean rows ``touched``, already in the clean table.
 
-    Loading the same rows again changes nothing.
+    ``corrections`` are keys of clean rows that were changed or removed otherwise.
+    Loading the same rows again changes nothing. Returns the fact rows that differ.
     """
-    series = affected_series(wh.read("clean"), touched, wh.read("dim_location"), wh.spec)
+    changed, corrected, added = touched.select(*CLEAN_KEY), None, touched
+    if corrections is not None:
+        changed = changed.unionByName(corrections.select(*CLEAN_KEY))
+        corrected = cut_lineage(corrections.select(date_key(F.col("report_date")).alias("date_id"), star.location_id().alias("location_id")).distinct())
+        of_places = corrections.select(F.col("country_region").alias("_c"), F.col("province_state").alias("_p")).distinct()
+        stored = wh.read_partitions("clean", corrections.select("report_date"))
+        added = touched.unionByName(stored.join(of_places, _same_location(stored, of_places), "left_semi"))
+    series = affected_series(wh.read("clean"), changed, (wh.read("dim_date"), wh.read("dim_location")), wh.spec)
     batch = cut_lineage(star.to_star_fact(series))
-    insert_missing_dates(wh, touched)
-    insert_missing_locations(wh, touched)
-    merge_facts(wh, batch)
+    insert_missing_dates(wh, added)
+    insert_missing_locations(wh, added)
+    return merge_facts(wh, batch, corrected)
 
 
-def silver_to_gold(wh: Warehouse) -> int:
-    """Load the star schema for the files cleaned since the last load; returns their number.
+def load_pending(wh: Warehouse) -> tuple[int, DataFrame | None]:
+    """Load the star schema for the files cleaned, and the history corrected, since the last load.
 
     Reads the clean rows of those files from the date range the ledger says
-    they span, computes the fact rows of every affected location from its
-    earliest touched date on, then inserts missing dates and locations, merges
-    the fact rows into the touched date partitions, and writes the ledger
-    last. Nothing pending: no change.
+    they span, computes the fact rows that they change, inserts missing dates and
+    locations, merges the fact rows into the date partitions that differ, and writes
+    the ledger last. Returns the number of files and the fact rows that are new or
+    differ (None if nothing was pending).
     """
     files = cut_lineage(pending_gold_files(wh))
-    if files.isEmpty():
-        return 0
-    keep = files
-    spans = wh.read("ledger").where(F.col("stage") == CLEAN_STAGE).join(keep, "source_file", "left_semi")
+    corrections = wh.read("corrections")
+    done = wh.processed(GOLD_STAGE).withColumnRenamed("source_file", "batch")
+    corrections = cut_lineage(corrections.join(done, "batch", "left_anti"))
+    corrected = not corrections.isEmpty()
+    if files.isEmpty() and not corrected:
+        return 0, None
+    spans = wh.read("ledger").where(F.col("stage") == CLEAN_STAGE).join(files, "source_file", "left_semi")
     lo, hi = spans.agg(F.min("first_date"), F.max("last_date")).first()
     clean = wh.read("clean")
     if lo is None:
         touched = clean.limit(0)
     else:
         in_range = clean.where(F.col("report_date").between(F.lit(lo), F.lit(hi)))
-        touched = cut_lineage(in_range.join(keep, "source_file", "left_semi"))
-    load_star(wh, touched)
-    wh.record(GOLD_STAGE, _rows_per_file(files, touched))
-    return files.count()
+        touched = cut_lineage(in_range.join(files, "source_file", "left_semi"))
+    changes = load_star(wh, touched, corrections if corrected else None)
+    processed = _rows_per_file(files, touched)
+    if corrected:
+        batches = corrections.select(F.col("batch").alias("source_file")).distinct()
+        processed = processed.unionByName(batches.withColumn("rows", F.lit(0)), allowMissingColumns=True)
+    wh.record(GOLD_STAGE, processed)
+    return files.count(), changes
+
+
+def silver_to_gold(wh: Warehouse) -> int:
+    """Load the star schema for all that is pending; returns the number of files. Nothing pending: no change."""
+    return load_pending(wh)[0]
 
 
 def fact_with_natural_keys(wh: Warehouse) -> DataFrame:
@@ -418,29 +466,27 @@ def daily_run(wh: Warehouse, day: dt.date, files: DataFrame, lines: DataFrame) -
     return status
 
 
-def catch_up(wh: Warehouse, start: dt.date, end: dt.date, files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Run the daily job for each day of ``[start, end]`` in date order; returns every day's status.
-
-    Files that were landed earlier but not cleaned or loaded are finished first,
-    also when no day brings a new file. Every day's status is stored in the
-    table ``statuses``.
+def catch_up(wh: Warehouse, start: dt.date, end: dt.date, files: DataFrame, lines: DataFrame, at_once: bool = True) -> DataFrame:
+    """Bring every day of ``[start, end]`` through all layers; returns ``day_statuses``.
 
-    The statuses of the whole range are computed in one job first, so days with
-    nothing to land (already landed, missing or bad) are recorded without a
-    run of their own; each day with a loadable file then gets its own daily
-    run, in order.
+    Files that were landed earlier but not cleaned or loaded are finished, also when
+    no day brings a new file. By default all days are landed, cleaned and loaded as one
+    batch. Otherwise each day with a loadable file gets its own daily run, in date
+    order; days with nothing to land are recorded without one.
     """
     manifest = day_manifest(wh.spark, start, end, wh.spec)
-    plan = cut_lineage(day_status(manifest, wh.landed(), files, lines, wh.spec))
-    todo = [r["file_date"] for r in plan.where(F.col("status") == "loaded").select("file_date").orderBy("file_date").collect()]
+    if at_once:
+        land_days(wh, manifest, files, lines)
+        bronze_to_silver(wh)
+        silver_to_gold(wh)
+        return day_statuses(wh)
+    plan = cut_lineage(day_status(manifest, wh.landed_files(), files, lines, wh.spec))
+    land_days(wh, plan.where(F.col("status") != "loaded").select("file_date", "file_name"), files, lines)
     bronze_to_silver(wh)
     silver_to_gold(wh)
-    for day in todo:
-        daily_run(wh, day, files, lines)
-    rows = F.when(F.col("status") == "loaded", F.col("data_lines")).otherwise(F.lit(0)).cast("bigint")
-    days = plan.select("file_date", "file_name", "status", rows.alias("rows_loaded"))
-    wh.append("statuses", days.withColumn("recorded_at", F.current_timestamp()))
-    return plan.select("file_date", "file_name", "status", rows.alias("rows_loaded"))
+    for row in plan.where(F.col("status") == "loaded").select("file_date").orderBy("file_date").collect():
+        daily_run(wh, row["file_date"], files, lines)
+    return day_statuses(wh)
 
 
 def replay(wh: Warehouse, source: DataFrame, files_per_run: int = 1) -> None:
@@ -454,7 +500,7 @@ def replay(wh: Warehouse, source: DataFrame, files_per_run: int = 1) -> None:
     ordered = [r["_source_file"] for r in names.orderBy("_d", "_source_file").collect()]
     for i in range(0, len(ordered), files_per_run):
         chunk = ordered[i : i + files_per_run]
-        wh.append("landed", source.where(F.col("_source_file").isin(chunk)))
+        wh.land(source.where(F.col("_source_file").isin(chunk)))
         bronze_to_silver(wh)
         silver_to_gold(wh)
 

@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from snapmart.functions.dates import file_date, parse_report_date
 from snapmart.functions.text import coerce_coordinate, coerce_count
 from snapmart.operators import analytics, cleanse, quality, series, star, views
-from snapmart.plans import pipeline
+from snapmart.plans import corrections, pipeline
 from snapmart.plans.inputs import FeedInputs
 from snapmart.plans.warehouse import Warehouse
 from snapmart.session import new_work_dir
 from snapmart.sources import feed, landing
-from snapmart.spec import CLEAN_KEY, DEFAULT_SPEC, LANDED_COLUMNS, FeedSpec
+from snapmart.spec import CLEAN_KEY, DEFAULT_SPEC, LANDED_COLUMNS, LOCATION_KEY, FeedSpec
 
 # ---------------------------------------------------------------- cleaning steps
 
@@ -497,7 +497,7 @@ def catch_up_range(
     """Rebuild, then run the daily job over every day of the range in order; return the fact."""
     wh = pipeline.rebuild(_feed_warehouse(spark, base, "catch-up"))
     fi = FeedInputs(spark, base)
-    pipeline.catch_up(wh, start or fi.spec.feed_start, end or fi.spec.feed_end, fi.landing_files, fi.landing_lines)
+    pipeline.catch_up(wh, start or fi.spec.feed_start, end or fi.spec.feed_end, fi.landing_files, fi.landing_lines, at_once=False)
     return pipeline.fact_with_natural_keys(wh)
 
 
@@ -520,6 +520,46 @@ def replay_history(spark: SparkSession, base: str, files_per_run: int = 1) -> Da
     return pipeline.fact_with_natural_keys(wh)
 
 
+def facts_after_revisions(spark: SparkSession, base: str) -> DataFrame:
+    """Rebuild, replace the landed days by their revised copies, and return the corrected fact."""
+    wh = pipeline.rebuild(_feed_warehouse(spark, base, "revisions"))
+    fi = FeedInputs(spark, base)
+    corrections.reload_revised(wh, fi.landing_files, fi.landing_lines)
+    return pipeline.fact_with_natural_keys(wh)
+
+
+def facts_after_new_aliases(spark: SparkSession, base: str) -> DataFrame:
+    """Rebuild without country aliases, then add them all to the history loaded; return the corrected fact."""
+    wh = _feed_warehouse(spark, base, "aliases")
+    aliases, excluded = wh.lookups
+    wh.lookups = (aliases.limit(0), excluded)
+    pipeline.rebuild(wh)
+    corrections.apply_aliases(wh, aliases)
+    return pipeline.fact_with_natural_keys(wh)
+
+
+def fact_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Rebuild, load all delivered files that are fit to load, and return the fact rows that this added or changed."""
+    wh = pipeline.rebuild(_feed_warehouse(spark, base, "changes"))
+    fi = FeedInputs(spark, base)
+    manifest = pipeline.day_manifest(spark, fi.spec.feed_start, fi.spec.feed_end)
+    pipeline.land_days(wh, manifest, fi.landing_files, fi.landing_lines)
+    pipeline.bronze_to_silver(wh)
+    _, changes = pipeline.load_pending(wh)
+    if changes is None:
+        changes = wh.read("fact").limit(0).withColumn("change", F.lit(""))
+    dates, places = wh.read("dim_date").select("date_id", "full_date"), wh.read("dim_location").select("location_id", *LOCATION_KEY)
+    named = star.join_locations(star.join_dates(changes, dates), places)
+    return named.select(*star.FACT_COLUMNS[:3], "change", *star.FACT_COLUMNS[3:])
+
+
+def days_caught_up(spark: SparkSession, base: str, stopped: dt.date = dt.date(2022, 6, 30)) -> DataFrame:
+    """Catch up the feed's whole range after a run that cleaned only files dated up to ``stopped``; every day's status."""
+    wh = _split_build(spark, base, stopped, "catch-up-unfinished")
+    fi = FeedInputs(spark, base)
+    return pipeline.catch_up(wh, fi.spec.feed_start, fi.spec.feed_end, fi.landing_files, fi.landing_lines)
+
+
 def clean_fact_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     """Per date: clean and fact row counts and confirmed totals of a full rebuild, and whether they match."""
     wh = pipeline.rebuild(_feed_warehouse(spark, base, "reconcile"))

@@ -6,6 +6,8 @@ Layout under ``root``:
   An existing landed table (``landed_base``) can be attached read-only; the
   landed layer is then the base plus these additions, so history is never
   copied.
+- ``files/``: the catalogue of landed files, one small row for each landing, so
+  that no job scans the landed rows only to learn their files' names.
 - ``clean/``: the clean table, partitioned by ``report_date``.
 - ``dim_date/``, ``dim_location/``: append-only dimensions (members are
   inserted, never changed).
@@ -13,10 +15,15 @@ Layout under ``root``:
 - ``ledger/``: (stage, source_file, rows, first_date, last_date, recorded_at):
   which landed files each layer has processed, and the report dates their
   clean rows span. Progress is always derived from stored tables.
+- ``spans/``: the report dates that the rows of a landed file reach over, kept once
+  a correction of history has asked for them.
+- ``corrections/``: keys of clean rows that a correction of history changes,
+  written before the clean table is, and pending until the fact follows.
 
 Partitioned tables are replaced one partition at a time with dynamic
 partition overwrite, so a run rewrites only the dates it touches. Data read
-from a table is checkpointed before that table is overwritten.
+from a table is checkpointed before that table is overwritten. A partition that
+loses its last row keeps a row of nulls, which reading leaves out.
 """
 
 from __future__ import annotations
@@ -110,7 +117,37 @@ STATUS_SCHEMA = T.StructType(
     ]
 )
 
+FILES_SCHEMA = T.StructType(
+    [
+        T.StructField("_source_file", T.StringType()),
+        T.StructField("rows", T.LongType()),
+        T.StructField("landed_at", T.TimestampType()),
+        # Where the rows are: in the attached base table, here, or here in place of those in the base table.
+        T.StructField("place", T.StringType()),
+    ]
+)
+
+SPANS_SCHEMA = T.StructType(
+    [
+        T.StructField("_source_file", T.StringType()),
+        T.StructField("first_date", T.DateType()),
+        T.StructField("last_date", T.DateType()),
+    ]
+)
+
+CORRECTIONS_SCHEMA = T.StructType(
+    [
+        T.StructField("report_date", T.DateType()),
+        T.StructField("country_region", T.StringType()),
+        T.StructField("province_state", T.StringType()),
+        T.StructField("batch", T.StringType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
+    "files": FILES_SCHEMA,
+    "spans": SPANS_SCHEMA,
+    "corrections": CORRECTIONS_SCHEMA,
     "landed": RAW_REPORTS_SCHEMA,
     "clean": CLEAN_SCHEMA,
     "dim_date": DIM_DATE_SCHEMA,
@@ -122,6 +159,9 @@ TABLE_SCHEMAS = {
 
 PARTITIONS = {"landed": "_source_file", "clean": "report_date", "fact": "date_id"}
 
+#: A column that every row has; it is null only in the row that an emptied partition keeps.
+ALWAYS = {"landed": "_row_ord", "clean": "source_file", "fact": "location_id"}
+
 
 @dataclass
 class Warehouse:
@@ -144,7 +184,11 @@ class Warehouse:
             df = self.spark.read.schema(schema).parquet(self.path(table))
         except AnalysisException as failure:
             return self._nothing_written(failure, schema)
-        return df.select(*[f.name for f in schema.fields])
+        return self._rows(table, df)
+
+    def _rows(self, table: str, df: DataFrame) -> DataFrame:
+        rows = df.where(F.col(ALWAYS[table]).isNotNull()) if table in ALWAYS else df
+        return rows.select(*TABLE_SCHEMAS[table].names)
 
     def read_partitions(self, table: str, values: DataFrame) -> DataFrame:
         """The rows of the partitions named by ``values`` (one column of partition values).
@@ -163,7 +207,7 @@ class Warehouse:
             df = self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(pattern)
         except AnalysisException as failure:
             return self._nothing_written(failure, schema)
-        return df.select(*[f.name for f in schema.fields])
+        return self._rows(table, df)
 
     def _nothing_written(self, failure: AnalysisException, schema: T.StructType) -> DataFrame:
         """No rows, if a read failed because its path doesn't exist; any other failure must not pass for an empty table."""
@@ -176,12 +220,38 @@ class Warehouse:
         return not self.read(table).isEmpty()
 
     def landed(self) -> DataFrame:
-        """The landed layer: the attached base table plus the rows landed here."""
+        """The landed layer: the attached base table, without files landed anew here, plus the rows landed here."""
         own = self.read("landed")
         if self.landed_base is None:
             return own
-        base = spread(self.spark.read.parquet(self.landed_base)).select(*[f.name for f in RAW_REPORTS_SCHEMA.fields])
-        return base.unionByName(own)
+        base = spread(self.spark.read.parquet(self.landed_base)).select(*RAW_REPORTS_SCHEMA.names)
+        # At most one name for each day of the feed.
+        replaced = [r[0] for r in self.read("files").where("place = 'instead'").select("_source_file").distinct().collect()]
+        return (base.where(~F.col("_source_file").isin(replaced)) if replaced else base).unionByName(own)
+
+    def landed_files(self) -> DataFrame:
+        """The catalogue of landed files: _source_file and rows, one row for each file.
+
+        The base table's files enter it when they are first asked for, which is the
+        only time that its rows are scanned for their names.
+        """
+        if self.landed_base is not None and self.read("files").where("place = 'base'").isEmpty():
+            base = self.spark.read.parquet(self.landed_base)
+            found = base.groupBy("_source_file").agg(F.count("*").alias("rows"), F.max("_ingested_at").alias("landed_at"))
+            self.append("files", found.withColumn("place", F.lit("base")))
+        return self.read("files").groupBy("_source_file").agg(F.max_by("rows", "landed_at").alias("rows"))
+
+    def land(self, rows: DataFrame, files: DataFrame | None = None, instead: bool = False) -> None:
+        """Store landed rows and enter their files in the catalogue; landing a file again replaces its rows here.
+
+        ``files`` (_source_file, rows) saves counting them. With ``instead`` the rows
+        also take the place of those that the base table holds of these files.
+        """
+        files = rows.groupBy("_source_file").agg(F.count("*").alias("rows")) if files is None else files
+        out = rows.select(*[F.col(f.name).cast(f.dataType) for f in RAW_REPORTS_SCHEMA.fields])
+        self._overwrite("landed", self._by_partition(out, "_source_file", F.floor(F.col("_row_ord") / self.spec.rows_per_file)))
+        place = F.lit("instead" if instead else "here")
+        self.append("files", files.select("_source_file", "rows", F.current_timestamp().alias("landed_at"), place.alias("place")))
 
     def _by_partition(self, df: DataFrame, part: str, piece: Column) -> DataFrame:
         """Cluster rows so that each task writes whole pieces of partitions.
@@ -194,33 +264,33 @@ class Warehouse:
         return df.repartition(write_parallelism(self.spark), F.col(part), piece)
 
     def append(self, table: str, df: DataFrame) -> None:
-        schema = TABLE_SCHEMAS[table]
-        out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        part = PARTITIONS.get(table)
-        if part:
-            piece = F.floor(F.col("_row_ord") / self.spec.rows_per_file)
-            self._by_partition(out, part, piece).write.mode("append").partitionBy(part).parquet(self.path(table))
-        else:
-            out.write.mode("append").parquet(self.path(table))
-
-    def replace_partitions(self, table: str, df: DataFrame) -> None:
+        """Add rows to a table that isn't partitioned."""
+        df.select(*[F.col(f.name).cast(f.dataType) for f in TABLE_SCHEMAS[table].fields]).write.mode("append").parquet(self.path(table))
+
+    def replace(self, table: str, df: DataFrame) -> None:
+        """Put other rows in a small table that isn't partitioned. ``df`` must not read from the table itself."""
+        df.select(*[F.col(f.name).cast(f.dataType) for f in TABLE_SCHEMAS[table].fields]).write.mode("overwrite").parquet(self.path(table))
+
+    def replace_partitions(self, table: str, df: DataFrame, emptied: DataFrame | None = None) -> None:
         """Overwrite exactly the partitions present in ``df`` (dynamic partition overwrite).
 
         ``df`` must not read from the table itself; checkpoint it first. It is
-        read twice: first to count the rows of its largest partition.
+        read twice: first to count the rows of its partitions. ``emptied`` (one
+        column) names partitions that are replaced even if ``df`` has no row of
+        them; like all partitions, they are at most one for each day of the feed.
         """
-        schema = TABLE_SCHEMAS[table]
-        part = PARTITIONS[table]
-        largest = df.groupBy(part).count().agg(F.max("count")).first()[0] or 0
+        schema, part = TABLE_SCHEMAS[table], PARTITIONS[table]
+        sizes = df.groupBy(part).count()
+        largest = sizes.agg(F.max("count")).first()[0] or 0
         pieces = F.lit(-(-largest // self.spec.rows_per_file) or 1)
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        out = self._by_partition(out, part, F.pmod(F.xxhash64(*[c for c in out.columns if c != part]), pieces))
-        (
-            out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(part)
-            .parquet(self.path(table))
-        )
+        if emptied is not None:
+            lost = emptied.toDF(part).distinct().join(sizes, part, "left_anti")
+            out = out.unionByName(lost, allowMissingColumns=True)
+        self._overwrite(table, self._by_partition(out, part, F.pmod(F.xxhash64(*[c for c in out.columns if c != part]), pieces)))
+
+    def _overwrite(self, table: str, df: DataFrame) -> None:
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITIONS[table]).parquet(self.path(table))
 
     def record(self, stage: str, files: DataFrame) -> None:
         """Append ledger rows for ``files`` (source_file, rows, first_date, last_date) under ``stage``."""

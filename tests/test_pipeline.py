@@ -94,7 +94,7 @@ def test_gold_load_of_a_file_without_clean_rows(spark, small):
     fi = FeedInputs(spark, small)
     wh = Warehouse(spark, new_work_dir(spark, "no-rows"), lookups=(fi.aliases, fi.excluded))
     nowhere = {c: F.lit(None).cast("string") for c in ("country_region", "country_region_v1")}
-    wh.append("landed", fi.raw.where(F.col("_source_file") == "06-01-2021.csv").withColumns(nowhere))
+    wh.land(fi.raw.where(F.col("_source_file") == "06-01-2021.csv").withColumns(nowhere))
     pipeline.bronze_to_silver(wh, raise_on_invalid=False)
     assert pipeline.silver_to_gold(wh) == 1
     assert wh.read("fact").isEmpty()
