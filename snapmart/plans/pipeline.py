@@ -191,15 +191,15 @@ def clean_batch(
 
 
 def merge_into_clean(wh: Warehouse, batch: DataFrame) -> None:
-    """Merge a cleaned batch into the clean table, rewriting only the report dates it touches.
+    """Merge a cleaned batch, which is stored already, into the clean table, rewriting only the periods it touches.
 
     A batch row replaces the stored row of its key when its file date is
     later, or the same file with a larger line position. Merging the same
     batch twice changes nothing.
     """
-    existing = wh.read_partitions("clean", batch.select("report_date"))
-    merged = cut_lineage(merge_clean(existing, batch))
-    wh.replace_partitions("clean", merged)
+    existing = wh.read_periods("clean", batch)
+    # Where nothing is stored yet, as in a full build, the batch is the table's content.
+    wh.replace_periods("clean", batch if existing.isEmpty() else cut_lineage(merge_clean(existing, batch)))
 
 
 def bronze_to_silver(wh: Warehouse, only: DataFrame | None = None, raise_on_invalid: bool = True) -> CleanRunReport:
@@ -290,10 +290,8 @@ def _same_location(rows: DataFrame, locations: DataFrame) -> Column:
 
 
 def affected_series(
-    clean: DataFrame,
+    wh: Warehouse,
     changed: DataFrame,
-    known: tuple[DataFrame, DataFrame],
-    spec: FeedSpec = DEFAULT_SPEC,
     reach_days: int = 92,
 ) -> DataFrame:
     """Fact rows to (re)compute, with natural keys.
@@ -306,11 +304,10 @@ def affected_series(
 
     The rows on both sides are first looked for within ``reach_days``, which prunes
     the clean table's date partitions. Only locations that have fewer rows there
-    than needed, though there may be more beyond, read their whole history. ``known``
-    are the dimensions of dates and locations before this load; a location that
-    isn't among them has no rows but the changed ones.
+    than needed, though there may be more beyond, read their whole history. A location
+    that isn't in the dimension yet has no rows but the changed ones.
     """
-    dates, locations = known
+    spec, clean = wh.spec, wh.read("clean")
     span = changed.groupBy(*LOCATION_KEY).agg(F.min("report_date").alias("_since"), F.max("report_date").alias("_until"))
     span = cut_lineage(span.select(F.col("country_region").alias("_c"), F.col("province_state").alias("_p"), "_since", "_until"))
     since, until = span.agg(F.min("_since"), F.max("_until")).first()
@@ -328,9 +325,9 @@ def affected_series(
     def rows_of(part: DataFrame, wanted: DataFrame) -> DataFrame:
         return part.join(wanted, _same_location(part, wanted), "inner").drop("_c", "_p").withColumn("_side", side)
 
-    near = rows_of(clean.where(date.between(F.lit(begin), F.lit(end))), span)
+    near = rows_of(wh.read_dates("clean", begin, end), span)
     beside = cut_lineage(flanks(near))
-    first, last = dates.agg(F.min("full_date"), F.max("full_date")).first()
+    first, last = wh.read("dim_date").agg(F.min("full_date"), F.max("full_date")).first()
     before, after = first is not None and first < begin, last is not None and last > end
     if before or after:
         count = beside.groupBy(F.col("country_region").alias("_fc"), F.col("province_state").alias("_fp")).agg(
@@ -338,7 +335,7 @@ def affected_series(
         )
         few = (F.coalesce("_before", F.lit(0)) < spec.history_rows) & before | (F.coalesce("_after", F.lit(0)) < spec.history_rows) & after
         short = span.join(count, (F.col("_c") == F.col("_fc")) & F.col("_p").eqNullSafe(F.col("_fp")), "left").where(few).select(*span.columns)
-        seen = locations.select(F.col("country_region").alias("_kc"), F.col("province_state").alias("_kp"))
+        seen = wh.read("dim_location").select(F.col("country_region").alias("_kc"), F.col("province_state").alias("_kp"))
         short = cut_lineage(short.join(seen, (F.col("_c") == F.col("_kc")) & F.col("_p").eqNullSafe(F.col("_kp")), "left_semi"))
         if not short.isEmpty():
             beside = beside.join(short.select("_c", "_p"), _same_location(beside, short), "left_anti").unionByName(flanks(rows_of(clean, short)))
@@ -350,26 +347,28 @@ def merge_facts(wh: Warehouse, batch: DataFrame, corrected: DataFrame | None = N
     """Upsert star fact rows: a batch row replaces the stored row of its (date, location), others are inserted.
 
     Stored rows of ``corrected`` keys (date_id, location_id) that the batch doesn't
-    hold are removed. Only date partitions in which a row differs are rewritten.
-    Returns the rows that are new or differ, with ``change``: added or changed.
+    hold are removed. Only periods in which a row differs are rewritten. ``batch``
+    must be stored already. Returns the rows that are new or differ, with ``change``:
+    added or changed.
     """
     key = ["date_id", "location_id"]
-    batch = cut_lineage(batch)
-    dates = batch.select("date_id") if corrected is None else batch.select("date_id").unionByName(corrected.select("date_id"))
-    existing = wh.read_partitions("fact", dates)
+    keys = batch.select(*key) if corrected is None else batch.select(*key).unionByName(corrected)
+    existing = wh.read_periods("fact", keys)
+    if existing.isEmpty():
+        wh.replace_periods("fact", batch)
+        return batch.withColumn("change", F.lit("added"))
     values = [c for c in existing.columns if c not in key]
     old = existing.select(*key, F.struct(*values).alias("_old"))
     compared = batch.join(old, key, "left").where(~F.struct(*values).eqNullSafe(F.col("_old")))
     change = F.when(F.col("_old").isNull(), "added").otherwise("changed")
     changes = cut_lineage(compared.select(*existing.columns, change.alias("change")))
-    replaced, touched = changes.select(*key), changes.select("date_id")
+    replaced = changes.select(*key)
     if corrected is not None:
-        gone = cut_lineage(existing.select(*key).join(corrected, key, "left_semi").join(batch, key, "left_anti"))
-        replaced, touched = replaced.unionByName(gone), touched.unionByName(gone.select("date_id"))
-    touched = cut_lineage(touched.distinct())
-    if not touched.isEmpty():
-        kept = wh.read_partitions("fact", touched).join(replaced, key, "left_anti")
-        wh.replace_partitions("fact", cut_lineage(kept.unionByName(changes.drop("change"))), touched)
+        replaced = replaced.unionByName(existing.select(*key).join(corrected, key, "left_semi").join(batch, key, "left_anti"))
+    replaced = cut_lineage(replaced)
+    if not replaced.isEmpty():
+        kept = wh.read_periods("fact", replaced).join(replaced, key, "left_anti")
+        wh.replace_periods("fact", cut_lineage(kept.unionByName(changes.drop("change"))), replaced)
     return changes
 
 
@@ -384,9 +383,9 @@ def load_star(wh: Warehouse, touched: DataFrame, corrections: DataFrame | None =
         changed = changed.unionByName(corrections.select(*CLEAN_KEY))
         corrected = cut_lineage(corrections.select(date_key(F.col("report_date")).alias("date_id"), star.location_id().alias("location_id")).distinct())
         of_places = corrections.select(F.col("country_region").alias("_c"), F.col("province_state").alias("_p")).distinct()
-        stored = wh.read_partitions("clean", corrections.select("report_date"))
+        stored = wh.read_periods("clean", corrections)
         added = touched.unionByName(stored.join(of_places, _same_location(stored, of_places), "left_semi"))
-    series = affected_series(wh.read("clean"), changed, (wh.read("dim_date"), wh.read("dim_location")), wh.spec)
+    series = affected_series(wh, changed)
     batch = cut_lineage(star.to_star_fact(series))
     insert_missing_dates(wh, added)
     insert_missing_locations(wh, added)
@@ -398,7 +397,7 @@ def load_pending(wh: Warehouse) -> tuple[int, DataFrame | None]:
 
     Reads the clean rows of those files from the date range the ledger says
     they span, computes the fact rows that they change, inserts missing dates and
-    locations, merges the fact rows into the date partitions that differ, and writes
+    locations, merges the fact rows into the periods that differ, and writes
     the ledger last. Returns the number of files and the fact rows that are new or
     differ (None if nothing was pending).
     """
@@ -411,12 +410,10 @@ def load_pending(wh: Warehouse) -> tuple[int, DataFrame | None]:
         return 0, None
     spans = wh.read("ledger").where(F.col("stage") == CLEAN_STAGE).join(files, "source_file", "left_semi")
     lo, hi = spans.agg(F.min("first_date"), F.max("last_date")).first()
-    clean = wh.read("clean")
     if lo is None:
-        touched = clean.limit(0)
+        touched = wh.read("clean").limit(0)
     else:
-        in_range = clean.where(F.col("report_date").between(F.lit(lo), F.lit(hi)))
-        touched = cut_lineage(in_range.join(files, "source_file", "left_semi"))
+        touched = cut_lineage(wh.read_dates("clean", lo, hi).join(files, "source_file", "left_semi"))
     changes = load_star(wh, touched, corrections if corrected else None)
     processed = _rows_per_file(files, touched)
     if corrected:

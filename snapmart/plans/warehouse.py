@@ -8,10 +8,11 @@ Layout under ``root``:
   copied.
 - ``files/``: the catalogue of landed files, one small row for each landing, so
   that no job scans the landed rows only to learn their files' names.
-- ``clean/``: the clean table, partitioned by ``report_date``.
+- ``clean/``: the clean table, partitioned by ``period``: the month (or other
+  ``FeedSpec.period``) of the report date.
 - ``dim_date/``, ``dim_location/``: append-only dimensions (members are
   inserted, never changed).
-- ``fact/``: the fact, partitioned by ``date_id``.
+- ``fact/``: the fact, partitioned like the clean table.
 - ``ledger/``: (stage, source_file, rows, first_date, last_date, recorded_at):
   which landed files each layer has processed, and the report dates their
   clean rows span. Progress is always derived from stored tables.
@@ -21,13 +22,14 @@ Layout under ``root``:
   written before the clean table is, and pending until the fact follows.
 
 Partitioned tables are replaced one partition at a time with dynamic
-partition overwrite, so a run rewrites only the dates it touches. Data read
+partition overwrite, so a run rewrites only the periods it touches. Data read
 from a table is checkpointed before that table is overwritten. A partition that
 loses its last row keeps a row of nulls, which reading leaves out.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -157,7 +159,10 @@ TABLE_SCHEMAS = {
     "statuses": STATUS_SCHEMA,
 }
 
-PARTITIONS = {"landed": "_source_file", "clean": "report_date", "fact": "date_id"}
+PARTITIONS = {"landed": "_source_file", "clean": "period", "fact": "period"}
+
+#: The date of a row in the tables that are partitioned by period, and the column that holds it.
+DATES = {"clean": ("report_date", "report_date"), "fact": ("date_id", "to_date(cast(date_id AS string), 'yyyyMMdd')")}
 
 #: A column that every row has; it is null only in the row that an emptied partition keeps.
 ALWAYS = {"landed": "_row_ord", "clean": "source_file", "fact": "location_id"}
@@ -190,25 +195,40 @@ class Warehouse:
         rows = df.where(F.col(ALWAYS[table]).isNotNull()) if table in ALWAYS else df
         return rows.select(*TABLE_SCHEMAS[table].names)
 
-    def read_partitions(self, table: str, values: DataFrame) -> DataFrame:
-        """The rows of the partitions named by ``values`` (one column of partition values).
+    def periods(self, table: str, rows: DataFrame) -> DataFrame:
+        """The distinct partitions (one column, ``period``) that rows with the table's date column belong to."""
+        date = F.expr(DATES[table][1])
+        return rows.select(F.date_trunc(self.spec.period, date).cast("date").alias("period")).where("period IS NOT NULL").distinct()
+
+    def read_dates(self, table: str, first: dt.date, last: dt.date) -> DataFrame:
+        """The rows dated ``first`` to ``last``, from the partitions of these dates only."""
+        try:
+            df = self.spark.read.schema(self._stored(table)).parquet(self.path(table))
+        except AnalysisException as failure:
+            return self._nothing_written(failure, TABLE_SCHEMAS[table])
+        begin, end = F.date_trunc(self.spec.period, F.lit(first)).cast("date"), F.lit(last)
+        return self._rows(table, df.where(F.col("period").between(begin, end) & F.expr(DATES[table][1]).between(F.lit(first), end)))
+
+    def read_periods(self, table: str, rows: DataFrame) -> DataFrame:
+        """All stored rows of the partitions that ``rows``, which have the table's date column, belong to.
 
         Only those partition folders are listed and read, through a glob of the
-        values, instead of listing the whole table. The values are distinct
-        dates, so there is at most one per day of the feed.
+        values, instead of listing the whole table. There is at most one for each
+        day of the feed.
         """
-        schema = TABLE_SCHEMAS[table]
-        part = PARTITIONS[table]
-        names = sorted({str(r[0]) for r in values.distinct().collect() if r[0] is not None})
+        names = sorted(str(r[0]) for r in self.periods(table, rows).collect())
         if not names:
-            return self.spark.createDataFrame([], schema)
-        pattern = f"{self.path(table)}/{part}=" + ("{" + ",".join(names) + "}" if len(names) > 1 else names[0])
+            return self.spark.createDataFrame([], TABLE_SCHEMAS[table])
+        pattern = f"{self.path(table)}/period=" + ("{" + ",".join(names) + "}" if len(names) > 1 else names[0])
         try:
-            df = self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(pattern)
+            df = self.spark.read.schema(self._stored(table)).option("basePath", self.path(table)).parquet(pattern)
         except AnalysisException as failure:
-            return self._nothing_written(failure, schema)
+            return self._nothing_written(failure, TABLE_SCHEMAS[table])
         return self._rows(table, df)
 
+    def _stored(self, table: str) -> T.StructType:
+        return T.StructType([*TABLE_SCHEMAS[table].fields, T.StructField("period", T.DateType())])
+
     def _nothing_written(self, failure: AnalysisException, schema: T.StructType) -> DataFrame:
         """No rows, if a read failed because its path doesn't exist; any other failure must not pass for an empty table."""
         if failure.getCondition() != "PATH_NOT_FOUND":
@@ -271,23 +291,25 @@ class Warehouse:
         """Put other rows in a small table that isn't partitioned. ``df`` must not read from the table itself."""
         df.select(*[F.col(f.name).cast(f.dataType) for f in TABLE_SCHEMAS[table].fields]).write.mode("overwrite").parquet(self.path(table))
 
-    def replace_partitions(self, table: str, df: DataFrame, emptied: DataFrame | None = None) -> None:
+    def replace_periods(self, table: str, df: DataFrame, emptied: DataFrame | None = None) -> None:
         """Overwrite exactly the partitions present in ``df`` (dynamic partition overwrite).
 
         ``df`` must not read from the table itself; checkpoint it first. It is
-        read twice: first to count the rows of its partitions. ``emptied`` (one
-        column) names partitions that are replaced even if ``df`` has no row of
-        them; like all partitions, they are at most one for each day of the feed.
+        read twice: first to count the rows of its partitions. The partitions of
+        ``emptied`` (rows with the table's date column) are replaced even if ``df``
+        has no row of them.
         """
-        schema, part = TABLE_SCHEMAS[table], PARTITIONS[table]
-        sizes = df.groupBy(part).count()
+        column, date = DATES[table]
+        out = df.select(*[F.col(f.name).cast(f.dataType) for f in TABLE_SCHEMAS[table].fields])
+        out = out.withColumn("period", F.date_trunc(self.spec.period, F.expr(date)).cast("date"))
+        sizes = out.groupBy("period").count()
         largest = sizes.agg(F.max("count")).first()[0] or 0
         pieces = F.lit(-(-largest // self.spec.rows_per_file) or 1)
-        out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         if emptied is not None:
-            lost = emptied.toDF(part).distinct().join(sizes, part, "left_anti")
-            out = out.unionByName(lost, allowMissingColumns=True)
-        self._overwrite(table, self._by_partition(out, part, F.pmod(F.xxhash64(*[c for c in out.columns if c != part]), pieces)))
+            out = out.unionByName(self.periods(table, emptied).join(sizes, "period", "left_anti"), allowMissingColumns=True)
+        spread_out = self._by_partition(out, "period", F.pmod(F.xxhash64(*df.columns), pieces))
+        # By date, so that reading a few days skips the other row groups.
+        self._overwrite(table, spread_out.sortWithinPartitions("period", column))
 
     def _overwrite(self, table: str, df: DataFrame) -> None:
         df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITIONS[table]).parquet(self.path(table))

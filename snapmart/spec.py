@@ -117,6 +117,9 @@ class FeedSpec:
     min_landed_rows: int = 1_000_000
     # First date after which every fact row must carry a moving average.
     moving_avg_audit_after: dt.date = dt.date(2020, 1, 29)
+    # What one partition of the clean table and the fact holds: day, week, month, quarter or
+    # year. Runs rewrite whole partitions, so take days where a day has many million rows.
+    period: str = "month"
     # Rows of a table partition (day or landed file) that one task writes, about.
     rows_per_file: int = 5_000_000
 

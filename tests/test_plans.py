@@ -52,7 +52,7 @@ def test_large_day_is_written_by_several_tasks(spark, small):
     fi, root = FeedInputs(spark, small), new_work_dir(spark, "large-day")
     wh = Warehouse(spark, root, spec=replace(DEFAULT_SPEC, rows_per_file=100), lookups=(fi.aliases, fi.excluded))
     day = cut_lineage(fi.clean().withColumn("report_date", F.lit("2021-06-01").cast("date")))
-    wh.replace_partitions("clean", day)
+    wh.replace_periods("clean", day)
     assert len(wh.read("clean").inputFiles()) > 1
     assert wh.read("clean").count() == day.count() > 100
 
