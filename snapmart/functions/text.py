@@ -30,15 +30,28 @@ def number_text(c: Column) -> Column:
     return F.when(t.rlike(DECIMAL_NUMBER), t)
 
 
+def shifted(number: Column) -> Column:
+    """The whole part of an unsigned decimal number with an exponent, as text; NULL beyond 19 digits."""
+    text = F.lower(number)
+    digits = F.substring_index(text, "e", 1)
+    whole = F.substring_index(digits, ".", 1)
+    significant = F.ltrim(F.replace(digits, F.lit("."), F.lit("")), F.lit("0"))
+    zeros = F.length(F.replace(digits, F.lit("."), F.lit(""))) - F.length(significant)
+    # Digits before the point, once it has moved by the exponent; one beyond any integer type is as good as none.
+    places = F.length(whole) - zeros + F.substring_index(text, "e", -1).try_cast("bigint")
+    kept = F.when((significant == "") | (places <= 0), "0").when(places <= 19, F.rpad(significant, places.cast("int"), F.lit("0")))
+    return F.coalesce(kept, F.when((significant == "") | text.contains("e-"), "0"))
+
+
 def coerce_count(c: Column) -> Column:
     """Counter text to a non-negative bigint.
 
-    Numbers truncate toward zero; negatives, junk and NULL give 0. The value goes
-    through decimal(38,18), so every integer up to 2^63-1 is kept exactly.
+    Numbers truncate toward zero, after their exponent is applied; negatives, junk,
+    NULL and values beyond 2^63-1 give 0. Every other integer is kept exactly.
     """
-    digits = F.regexp_replace(number_text(c), r"(\.[0-9]{18})[0-9]+", "$1")  # the cast would round the rest
-    exact = digits.try_cast("decimal(38,18)")
-    whole = exact.try_cast("bigint")
+    number = number_text(c)
+    plain = F.regexp_replace(number, r"(\.[0-9]{18})[0-9]+", "$1").try_cast("decimal(38,18)").try_cast("bigint")  # the cast would round the rest
+    whole = F.when(number.rlike("^[^-].*[eE]"), shifted(F.ltrim(number, F.lit("+"))).try_cast("bigint")).when(~number.rlike("[eE]"), plain)
     return F.greatest(F.coalesce(whole, F.lit(0).cast("bigint")), F.lit(0).cast("bigint"))
 
 

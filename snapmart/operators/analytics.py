@@ -18,7 +18,7 @@ from snapmart.functions.dates import iso_week, iso_week_monday, iso_year
 from snapmart.functions.keys import stable_id
 from snapmart.operators.series import location_window, with_deltas
 from snapmart.spec import CLEAN_KEY, DEFAULT_SPEC, LOCATION_KEY, FeedSpec
-from snapmart.functions.text import strip_whitespace
+from snapmart.functions.text import number_text, strip_whitespace
 
 
 def location_latest_snapshot(clean: DataFrame) -> DataFrame:
@@ -370,3 +370,22 @@ def location_doubling_time(facts: DataFrame) -> DataFrame:
     return columns.groupBy("country_region", "province_state").applyInPandas(
         days, "full_date date, country_region string, province_state string, confirmed bigint, doubling_days int"
     )
+
+
+def weekly_incidence(prepared: DataFrame, days: int = 7) -> DataFrame:
+    """New cases per 100,000 people over ``days`` days, for every place down to counties.
+
+    ``prepared`` are cleaned landed rows with their ``admin2`` (county) and
+    ``incident_rate``, the cumulative cases per 100,000 people, as text. The last row
+    of a place and date counts. A row whose rate is no number, or whose place has no
+    number exactly ``days`` days earlier, gives none; a falling rate is a correction
+    and gives 0.
+    """
+    place = ("country_region", "province_state", "admin2")
+    last = F.max_by("incident_rate", F.struct("file_date", "row_ord", "ingested_at"))
+    rates = prepared.groupBy("report_date", *place).agg(number_text(last).try_cast("double").alias("rate")).where("rate IS NOT NULL")
+    # A frame of dates, not of rows: it holds the row of exactly that many days before, if any.
+    by_day = Window.partitionBy(*place).orderBy(F.unix_date("report_date")).rangeBetween(-days, -days)
+    grown = F.greatest(F.col("rate") - F.first("rate").over(by_day), F.lit(0.0))
+    risen = rates.withColumn("before", F.first("rate").over(by_day)).withColumn("incidence_7d", grown)
+    return risen.where("before IS NOT NULL").select("report_date", *place, "incidence_7d")

@@ -100,13 +100,14 @@ def report_date(raw: DataFrame, spec: FeedSpec = DEFAULT_SPEC) -> Column:
 
 
 def annotate_rows(
-    raw: DataFrame, aliases: DataFrame, excluded: DataFrame, spec: FeedSpec = DEFAULT_SPEC
+    raw: DataFrame, aliases: DataFrame, excluded: DataFrame, spec: FeedSpec = DEFAULT_SPEC, carry: tuple[str, ...] = ()
 ) -> DataFrame:
     """Every landed row, typed and normalised, with the flags later steps filter on.
 
     Columns: source_file, row_ord, ingested_at, file_date, last_update, parsed_date,
     report_date, from_file, raw_country, country_region, province_state, the
-    four counts, lat, long_, is_excluded. Nothing is dropped here.
+    four counts, lat, long_, is_excluded, and landed columns named by ``carry``,
+    as they are. Nothing is dropped here.
     """
     last_update = _unified(raw, "last_update")
     parsed = parse_report_date(last_update)
@@ -126,23 +127,24 @@ def annotate_rows(
         *[coerce_count(F.col(c)).alias(c) for c in COUNT_COLUMNS],
         coerce_coordinate(_unified(raw, "lat")).alias("lat"),
         coerce_coordinate(_unified(raw, "long_")).alias("long_"),
+        *carry,
     )
     normalised = normalize_countries(typed, aliases, "country_region", spec)
     return flag_excluded(normalised, excluded, "country_region", spec)
 
 
 def prepare_rows(
-    raw: DataFrame, aliases: DataFrame, excluded: DataFrame, spec: FeedSpec = DEFAULT_SPEC
+    raw: DataFrame, aliases: DataFrame, excluded: DataFrame, spec: FeedSpec = DEFAULT_SPEC, carry: tuple[str, ...] = ()
 ) -> DataFrame:
     """Landed rows ready for the clean layer (repeats kept).
 
     Excluded entities go first, then rows without a report date or a country. An
     empty country '' is kept (the quality rules report it). Keeps ``file_date``
-    and ``ingested_at`` for the last-wins ordering.
+    and ``ingested_at`` for the last-wins ordering, and the landed columns ``carry``.
     """
-    annotated = annotate_rows(raw, aliases, excluded, spec)
+    annotated = annotate_rows(raw, aliases, excluded, spec, carry)
     kept = annotated.where(~F.col("is_excluded")).dropna(subset=["report_date", "country_region"])
-    return kept.select(*PREPARED_COLUMNS, "file_date", "ingested_at")
+    return kept.select(*PREPARED_COLUMNS, "file_date", "ingested_at", *carry)
 
 
 def dedup_keep_last(prepared: DataFrame) -> DataFrame:

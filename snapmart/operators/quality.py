@@ -47,12 +47,17 @@ CLEAN_TABLE_TYPES: tuple[tuple[str, str, bool], ...] = (
 
 
 class ValidationError(RuntimeError):
-    """A batch broke at least one quality rule; ``report`` holds every rule's outcome."""
+    """A batch broke at least one quality rule.
 
-    def __init__(self, report: list[tuple[str, int, bool]]):
-        self.report = report
+    ``report`` holds every rule's outcome, ``unmapped`` the country names that are
+    still aliases, as (country_region, canonical, rows).
+    """
+
+    def __init__(self, report: list[tuple[str, int, bool]], unmapped: list[tuple[str, str, int]] | None = None):
+        self.report, self.unmapped = report, unmapped or []
         failed = [r for r, _, ok in report if not ok]
-        super().__init__(f"validation failed: {', '.join(failed)}")
+        names = "".join(f"; {name} should be {canonical} in {rows} rows" for name, canonical, rows in self.unmapped)
+        super().__init__(f"validation failed: {', '.join(failed)}{names}")
 
 
 def _rows(pairs: list[tuple[str, Column]], value_type: str) -> Column:
@@ -97,11 +102,20 @@ def validate_batch(clean: DataFrame, aliases: DataFrame, spec: FeedSpec = DEFAUL
     )
 
 
-def enforce(report: DataFrame) -> list[tuple[str, int, bool]]:
-    """Collect a (twelve-row) report and raise ``ValidationError`` when a rule failed."""
+def unmapped_countries(clean: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The country names of a batch that are still aliases: country_region, canonical (what to use instead), rows."""
+    lookup = aliases.select(F.col("alias").alias("country_region"), "canonical").dropDuplicates(["country_region"])
+    return clean.groupBy("country_region").agg(F.count("*").alias("rows")).join(lookup, "country_region").select("country_region", "canonical", "rows")
+
+
+def enforce(report: DataFrame, unmapped: DataFrame | None = None) -> list[tuple[str, int, bool]]:
+    """Collect a (twelve-row) report and raise ``ValidationError`` when a rule failed.
+
+    ``unmapped`` names the countries for the failure; there are at most as many as aliases.
+    """
     rows = [(r["rule"], int(r["observed"]), bool(r["passed"])) for r in report.collect()]
     if not all(ok for _, _, ok in rows):
-        raise ValidationError(rows)
+        raise ValidationError(rows, [tuple(r) for r in unmapped.orderBy("country_region").collect()] if unmapped is not None else None)
     return rows
 
 

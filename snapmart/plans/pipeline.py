@@ -116,6 +116,21 @@ def land_days(
     return report
 
 
+def land_folder(wh: Warehouse, folder: str) -> DataFrame:
+    """Land the daily CSV files in ``folder`` that are fit to load and not landed yet; every file's status.
+
+    Returns file_name, status and rows_loaded. Other files are reported and stop nothing;
+    a second run over the same folder lands nothing.
+    """
+    files, lines = landing.read_csv_folder(wh.spark, folder, "*")
+    files, lines = cut_lineage(files), cut_lineage(lines)  # read the files once
+    daily = files.where(landing.is_daily_name(F.col("file_name"), wh.spec))
+    manifest = daily.select(file_date(F.col("file_name"), wh.spec.file_suffix, strict=False).alias("file_date"), "file_name")
+    landed = land_days(wh, manifest, files, lines).select("file_name", "status", "rows_loaded")
+    others = files.join(daily, "file_name", "left_anti").select("file_name", F.lit("not_a_report").alias("status"), F.lit(0).cast("bigint").alias("rows_loaded"))
+    return landed.unionByName(others)
+
+
 def day_statuses(wh: Warehouse) -> DataFrame:
     """One row for each day that a run was asked to land: file_date, status, rows_loaded, rows_kept, new_cases.
 
@@ -183,7 +198,7 @@ def clean_batch(
     stage_rows["after_dedup"] = batch.count()
     report = quality.validate_batch(batch, aliases, spec)
     if raise_on_invalid:
-        validation = quality.enforce(report)
+        validation = quality.enforce(report, quality.unmapped_countries(batch, aliases))
     else:
         validation = [(r["rule"], int(r["observed"]), bool(r["passed"])) for r in report.collect()]
     quality.enforce_not_null(quality.null_report(batch))
@@ -509,7 +524,7 @@ def validated_merge(wh: Warehouse, batch: DataFrame) -> list[tuple[str, int, boo
     anything is written, so the clean table keeps its previous content.
     """
     aliases, _ = _lookups(wh)
-    report = quality.enforce(quality.validate_batch(batch, aliases, wh.spec))
+    report = quality.enforce(quality.validate_batch(batch, aliases, wh.spec), quality.unmapped_countries(batch, aliases))
     quality.enforce_not_null(quality.null_report(batch))
     merge_into_clean(wh, batch)
     return report

@@ -293,6 +293,12 @@ def new_case_forecast(spark: SparkSession, base: str) -> DataFrame:
     return analytics.new_case_forecast(f, as_of)
 
 
+def weekly_incidence(spark: SparkSession, base: str) -> DataFrame:
+    """New cases per 100,000 people over seven days, for every place down to counties."""
+    fi = FeedInputs(spark, base)
+    return analytics.weekly_incidence(cleanse.prepare_rows(fi.raw, fi.aliases, fi.excluded, fi.spec, carry=("admin2", "incident_rate")))
+
+
 # ---------------------------------------------------------------- quality
 
 
@@ -528,16 +534,6 @@ def facts_after_revisions(spark: SparkSession, base: str) -> DataFrame:
     return pipeline.fact_with_natural_keys(wh)
 
 
-def facts_after_new_aliases(spark: SparkSession, base: str) -> DataFrame:
-    """Rebuild without country aliases, then add them all to the history loaded; return the corrected fact."""
-    wh = _feed_warehouse(spark, base, "aliases")
-    aliases, excluded = wh.lookups
-    wh.lookups = (aliases.limit(0), excluded)
-    pipeline.rebuild(wh)
-    corrections.apply_aliases(wh, aliases)
-    return pipeline.fact_with_natural_keys(wh)
-
-
 def fact_changes(spark: SparkSession, base: str) -> DataFrame:
     """Rebuild, load all delivered files that are fit to load, and return the fact rows that this added or changed."""
     wh = pipeline.rebuild(_feed_warehouse(spark, base, "changes"))

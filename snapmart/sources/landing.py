@@ -16,7 +16,7 @@ from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapmart.functions.dates import file_date
@@ -31,42 +31,49 @@ FILE_STATUSES = ("not_a_report", "no_rows", "unknown_header", "malformed", "ok")
 _QUOTED_FIELD = r'"[^"]*"'
 
 
-def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number the lines of each split of a file by the split's first byte plus the lines before.
-
-    A line takes a byte at least, so numbers of later splits are larger. The line
-    that starts exactly at a split's end belongs to that split, hence the 1.
-    """
+def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the lines within each split of a file, from 0. Empty lines are left out, unless they are a file's first."""
     split, seen = None, 0
     for batch in batches:
-        names, starts = batch["file_name"].to_pylist(), batch["start"].to_pylist()
-        numbers = np.empty(len(names), np.int64)
-        for i, here in enumerate(zip(names, starts, strict=True)):
-            split, seen = here, seen + 1 if here == split else 0
-            numbers[i] = here[1] + (here[1] > 0) + seen
-        yield pa.RecordBatch.from_arrays([batch["file_name"], pa.array(numbers), batch["line"]], ["file_name", "line_no", "line"])
-
-
-def read_csv_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+        names, starts, lines = (batch[c].to_pylist() for c in ("file_name", "start", "line"))
+        places = np.full(len(names), -1)
+        for i, (here, line) in enumerate(zip(zip(names, starts, strict=True), lines, strict=True)):
+            if here != split:
+                split, seen = here, 0
+                first = here[1] == 0
+            if first or line not in ("", "\r"):
+                places[i], seen = seen, seen + 1
+            first = False
+        kept = pa.array(places >= 0)
+        yield pa.RecordBatch.from_arrays([batch["file_name"], batch["start"], pa.array(places), batch["line"]], ["file_name", "start", "place", "line"]).filter(kept)
+
+
+def read_csv_folder(spark: SparkSession, folder: str, names: str = "*.csv") -> tuple[DataFrame, DataFrame]:
     """The CSV files in ``folder`` as delivered files and their data lines: (files, lines).
 
     ``files`` has file_name, header ('' for a file without a byte) and
     delivered_at (when the file was last changed; null for one without a byte),
-    ``lines`` has file_name, line_no and line. Large files are read in splits; ``line_no`` grows in file
-    order and has gaps. Lines end with a newline; a carriage return before it
-    stays, and parsing removes it. Empty lines are left out.
+    ``lines`` has file_name, line_no and line. ``line_no`` counts a file's data lines
+    from 1 without gaps, however the file is split for reading: each split numbers its
+    own lines, and the sizes of the splits before it are added. Lines end with a
+    newline; a carriage return before it stays, and parsing removes it. Empty lines are
+    left out and don't count.
     """
-    text = spark.read.option("lineSep", "\n").text(folder, pathGlobFilter="*.csv")
-    placed = text.select(F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("start"), F.col("value").alias("line"))
-    numbered = placed.mapInArrow(_numbered, "file_name string, line_no long, line string")
+    text = spark.read.option("lineSep", "\n").text(folder, pathGlobFilter=names)
+    split = text.select(F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("start"), F.col("value").alias("line"))
+    placed = split.mapInArrow(_placed, "file_name string, start long, place long, line string")
+    sizes = placed.groupBy("file_name", "start").agg(F.count("*").alias("size"))  # a row for each split
+    before = F.sum("size").over(Window.partitionBy("file_name").orderBy("start").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select("file_name", "start", F.coalesce(before, F.lit(0)).alias("offset"))
+    numbered = placed.join(offsets, ["file_name", "start"]).select("file_name", (F.col("offset") + F.col("place")).alias("line_no"), "line")
     headers = numbered.where(F.col("line_no") == 0).select("file_name", F.col("line").alias("header"))
-    listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", names).load(folder)
     times = listed.select(F.col("_metadata.file_name").alias("file_name"), F.col("modificationTime").alias("delivered_at"))
     # Scans leave out files without a byte, so the names come from the listing: one for each day.
-    names = spark.createDataFrame([(unquote(path.rsplit("/", 1)[-1]),) for path in text.inputFiles()], "file_name string")
-    files = names.join(times, "file_name", "left").join(headers, "file_name", "left")
+    found = spark.createDataFrame([(unquote(path.rsplit("/", 1)[-1]),) for path in text.inputFiles()], "file_name string")
+    files = found.join(times, "file_name", "left").join(headers, "file_name", "left")
     files = files.select("file_name", F.coalesce("header", F.lit("")).alias("header"), "delivered_at")
-    return files, numbered.where((F.col("line_no") > 0) & ~F.col("line").isin("", "\r"))
+    return files, numbered.where(F.col("line_no") > 0)
 
 
 def _header_map(spec: FeedSpec) -> Column:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from snapmart.operators import cleanse, star
@@ -79,6 +78,10 @@ def test_a_late_row_leaves_distant_periods_alone(spark):
     # The row counts in the location's next seven rows, up to 2021-05-05.
     rewritten = {period for period, file in written_files(wh).items() if before.get(period) != file}
     assert rewritten == {"2021-03-01", "2021-04-01", "2021-05-01"}
+    # The names of landed files come from the catalogue, not from the landed rows.
+    plan = pipeline.pending_files(wh)._jdf.queryExecution().executedPlan().toString()
+    assert "base.parquet" not in plan and "/landed" not in plan
+    assert dict(rows(wh.landed_files())) == {name(day): 2 for day in DAYS} | {name(late): 1}
 
 
 def test_long_gaps_still_give_whole_windows(spark):
@@ -89,13 +92,6 @@ def test_long_gaps_still_give_whole_windows(spark):
     assert_equals_rebuild(wh, wh.landed())
 
 
-def test_names_of_landed_files_come_from_the_catalogue(spark):
-    wh = warehouse(spark, landed(spark, [(DAYS[0], 1, "Aland", None, None, 1)]))
-    plan = pipeline.pending_files(wh)._jdf.queryExecution().executedPlan().toString()
-    assert "base.parquet" not in plan and "/landed" not in plan
-    assert rows(wh.landed_files()) == [(name(DAYS[0]), 1)]
-
-
 def test_revised_copies_replace_all_that_came_from_the_old_ones(spark):
     first, second, third = dt.date(2021, 5, 1), dt.date(2021, 5, 2), dt.date(2021, 5, 3)
     old = [
@@ -125,8 +121,7 @@ def test_a_period_can_lose_all_of_its_rows(spark):
 ALIASES = [("A'land", "Aland"), ("Ship", "Bland"), ("Boat", "Ship"), ("Never", "Used")]
 
 
-@pytest.mark.parametrize("at_once", [True, False])
-def test_new_aliases_merge_the_series_of_both_spellings(spark, at_once):
+def test_new_aliases_merge_the_series_of_both_spellings(spark):
     history = [
         (day, at, country, None, None, 10 * n + at)
         for n, day in enumerate(DAYS[:6])
@@ -135,7 +130,7 @@ def test_new_aliases_merge_the_series_of_both_spellings(spark, at_once):
     raw = landed(spark, history)
     wh = warehouse(spark, raw)
     other = rows(pipeline.fact_with_natural_keys(wh).where("country_region = 'Other'"))
-    for known in [ALIASES] if at_once else [ALIASES[:i] for i in range(1, 5)]:
+    for known in (ALIASES[:2], ALIASES, ALIASES):
         corrections.apply_aliases(wh, spark.createDataFrame(known, "alias string, canonical string"))
     assert_equals_rebuild(wh, raw)
     assert diff(rows(pipeline.fact_with_natural_keys(wh).where("country_region = 'Other'")), other) == ""

@@ -16,6 +16,10 @@ from snapmart.plans.inputs import FeedInputs
 from snapmart.sources.landing import _QUOTED_FIELD
 
 DAY = dt.date(2021, 3, 1)
+EXPONENTS = {
+    "0.00000000000000000001e20": 1, "123456789012345678901e-18": 123, "+12.5E1": 125, "129e-1": 12, "1e-99999999999": 0,
+    "00.5e1": 5, ".5e0": 0, "0e99999999999": 0, "1e99999999999": 0, "-1e3": 0, "9.223372036854775807e18": 2**63 - 1, "9.3e18": 0,
+}
 
 
 def value(spark, text, column):
@@ -28,7 +32,7 @@ def test_trailing_newline_is_no_date(spark):
     assert value(spark, "2020-01-22 10:00\n", parse_report_date) is None
 
 
-@pytest.mark.parametrize("text, count", [("0.9999999999999999999", 0), ("12.99999999999999999999", 12), ("1e3", 1000)])
+@pytest.mark.parametrize("text, count", [("0.9999999999999999999", 0), ("12.99999999999999999999", 12), ("1e3", 1000), *EXPONENTS.items()])
 def test_fractions_truncate(spark, text, count):
     assert value(spark, text, coerce_count) == count
 
@@ -106,3 +110,23 @@ def test_clean_table_and_fact_agree(spark, small):
     days = reports.clean_fact_reconciliation(spark, small).collect()
     assert all(r["matches"] for r in days)
     assert sum(r["clean_rows"] for r in days) == FeedInputs(spark, small).clean().count() > 0
+
+
+def test_weekly_incidence_looks_back_by_days_not_rows(spark):
+    # Made-up rates: a missing day, a county beside its province, a correction, junk, and a later file's row for the same day.
+    days = {1: "10", 2: "11", 8: "17.5", 9: "3", 10: "99", 15: "junk", 16: "4.25"}
+    rows = [("A", "P", "C", dt.date(2021, 1, d), rate, d, 1) for d, rate in days.items()]
+    rows += [("A", "P", None, dt.date(2021, 1, 1), "0", 1, 2), ("A", "P", None, dt.date(2021, 1, 8), "1e1", 8, 2), ("A", "P", "C", dt.date(2021, 1, 8), "18", 9, 1)]
+    table = spark.createDataFrame(rows, "country_region string, province_state string, admin2 string, report_date date, incident_rate string, file int, row_ord int")
+    table = table.withColumn("file_date", F.date_add(F.lit(DAY), F.col("file"))).withColumn("ingested_at", F.current_timestamp())
+    got = {(r["admin2"], r["report_date"].day): r["incidence_7d"] for r in analytics.weekly_incidence(table).collect()}
+    assert got == {("C", 8): 8.0, ("C", 9): 0.0, ("C", 16): 1.25, (None, 8): 10.0}
+
+
+def test_failed_validation_names_the_countries(spark):
+    batch = spark.createDataFrame([("Old", 1), ("Old", 2), ("New", 3)], "country_region string, row int")
+    aliases = spark.createDataFrame([("Old", "New"), ("Older", "New")], "alias string, canonical string")
+    report = spark.createDataFrame([("country_unmapped", 1, False)], "rule string, observed long, passed boolean")
+    with pytest.raises(quality.ValidationError, match="Old should be New in 2 rows") as failure:
+        quality.enforce(report, quality.unmapped_countries(batch, aliases))
+    assert failure.value.unmapped == [("Old", "New", 2)]

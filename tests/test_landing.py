@@ -121,7 +121,7 @@ def test_csv_folder_gives_files_and_lines_in_order(spark, small, tmp_path):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
-    assert len({r[:2] for r in rows}) == len(rows)
+    assert [r[1] for r in rows] == [i for name in sorted(written) if name in headers for i in range(1, len(written[name]) + 1)]
     for name, _, line in rows:
         got.setdefault(name, []).append(line)
     assert got == {name: x for name, x in written.items() if name in headers}
