@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from snapmart.operators import cleanse, star
 from snapmart.plans import corrections, pipeline
 from snapmart.plans.warehouse import Warehouse
-from snapmart.session import new_work_dir
+from snapmart.session import cut_lineage, new_work_dir
 from snapmart.sources import landing
 from snapmart.sources.feed import RAW_REPORTS_SCHEMA
 from snapmart.testing.compare import diff
@@ -18,6 +18,11 @@ HEADER = "Province_State,Country_Region,Last_Update,Confirmed,Deaths,Recovered"
 FILES, LINES = "file_name string, header string, delivered_at timestamp", "file_name string, line_no long, line string"
 
 
+def stored(df):
+    """A small table in one file, so that jobs don't make its rows in Python each time."""
+    return cut_lineage(df.coalesce(1))
+
+
 def name(day: dt.date) -> str:
     return day.strftime("%m-%d-%Y.csv")
 
@@ -30,22 +35,22 @@ def landed(spark, rows):
          "last_update": f"{updated} 01:00:00" if updated else None, "confirmed": str(confirmed), "deaths": "0", "recovered": "0", "active": "0"}
         for day, at, country, province, updated, confirmed in rows
     ]
-    return spark.createDataFrame([tuple(v.get(c) for c in RAW_REPORTS_SCHEMA.names) for v in values], RAW_REPORTS_SCHEMA)
+    return stored(spark.createDataFrame([tuple(v.get(c) for c in RAW_REPORTS_SCHEMA.names) for v in values], RAW_REPORTS_SCHEMA))
 
 
 def delivered(spark, days):
     """Delivered files and lines from {day: [(country, province, day of the update, confirmed)]}."""
     files = [(name(day), HEADER, dt.datetime(2022, 2, 1)) for day in days]
     lines = [(name(day), i, f"{p or ''},{c},{u or ''},{n},0,0") for day, rows in days.items() for i, (c, p, u, n) in enumerate(rows, 1)]
-    return spark.createDataFrame(files, FILES), spark.createDataFrame(lines, LINES)
+    return stored(spark.createDataFrame(files, FILES)), stored(spark.createDataFrame(lines, LINES))
 
 
 def warehouse(spark, raw, aliases=(), excluded=("Ship",)):
     root = new_work_dir(spark, "corrections")
-    raw.write.parquet(f"{root}/base.parquet")
+    raw.coalesce(1).write.parquet(f"{root}/base.parquet")
     lookups = (
-        spark.createDataFrame(list(aliases), "alias string, canonical string"),
-        spark.createDataFrame([(x, "vessel") for x in excluded], "name string, kind string"),
+        stored(spark.createDataFrame(list(aliases), "alias string, canonical string")),
+        stored(spark.createDataFrame([(x, "vessel") for x in excluded], "name string, kind string")),
     )
     return pipeline.rebuild(Warehouse(spark, f"{root}/wh", landed_base=f"{root}/base.parquet", lookups=lookups))
 
@@ -131,7 +136,7 @@ def test_new_aliases_merge_the_series_of_both_spellings(spark):
     wh = warehouse(spark, raw)
     other = rows(pipeline.fact_with_natural_keys(wh).where("country_region = 'Other'"))
     for known in (ALIASES[:2], ALIASES, ALIASES):
-        corrections.apply_aliases(wh, spark.createDataFrame(known, "alias string, canonical string"))
+        corrections.apply_aliases(wh, stored(spark.createDataFrame(known, "alias string, canonical string")))
     assert_equals_rebuild(wh, raw)
     assert diff(rows(pipeline.fact_with_natural_keys(wh).where("country_region = 'Other'")), other) == ""
     assert {r["country_region"] for r in wh.read("dim_location").collect()} == {"Aland", "Bland", "Other"}
