@@ -478,13 +478,13 @@ def daily_run(wh: Warehouse, day: dt.date, files: DataFrame, lines: DataFrame) -
     return status
 
 
-def catch_up(wh: Warehouse, start: dt.date, end: dt.date, files: DataFrame, lines: DataFrame, at_once: bool = True) -> DataFrame:
+def catch_up(wh: Warehouse, start: dt.date, end: dt.date, files: DataFrame, lines: DataFrame, at_once: bool = False) -> DataFrame:
     """Bring every day of ``[start, end]`` through all layers; returns ``day_statuses``.
 
     Files that were landed earlier but not cleaned or loaded are finished, also when
-    no day brings a new file. By default all days are landed, cleaned and loaded as one
-    batch. Otherwise each day with a loadable file gets its own daily run, in date
-    order; days with nothing to land are recorded without one.
+    no day brings a new file. Each day with a loadable file gets its own daily run, in
+    date order; days with nothing to land are recorded without one. With ``at_once``
+    all days are landed, cleaned and loaded as one batch, which gives the same fact.
     """
     manifest = day_manifest(wh.spark, start, end, wh.spec)
     if at_once:

@@ -503,7 +503,7 @@ def catch_up_range(
     """Rebuild, then run the daily job over every day of the range in order; return the fact."""
     wh = pipeline.rebuild(_feed_warehouse(spark, base, "catch-up"))
     fi = FeedInputs(spark, base)
-    pipeline.catch_up(wh, start or fi.spec.feed_start, end or fi.spec.feed_end, fi.landing_files, fi.landing_lines, at_once=False)
+    pipeline.catch_up(wh, start or fi.spec.feed_start, end or fi.spec.feed_end, fi.landing_files, fi.landing_lines)
     return pipeline.fact_with_natural_keys(wh)
 
 
@@ -553,7 +553,7 @@ def days_caught_up(spark: SparkSession, base: str, stopped: dt.date = dt.date(20
     """Catch up the feed's whole range after a run that cleaned only files dated up to ``stopped``; every day's status."""
     wh = _split_build(spark, base, stopped, "catch-up-unfinished")
     fi = FeedInputs(spark, base)
-    return pipeline.catch_up(wh, fi.spec.feed_start, fi.spec.feed_end, fi.landing_files, fi.landing_lines)
+    return pipeline.catch_up(wh, fi.spec.feed_start, fi.spec.feed_end, fi.landing_files, fi.landing_lines, at_once=True)
 
 
 def clean_fact_reconciliation(spark: SparkSession, base: str) -> DataFrame:

@@ -149,6 +149,6 @@ def test_catching_up_after_a_stop_between_landing_and_cleaning(spark):
     two_days = pipeline.day_manifest(spark, day, day + dt.timedelta(days=2))
     pipeline.land_days(wh, two_days, files, lines)  # and here the run stops
     for _ in range(2):
-        got = {r["file_date"].day: tuple(r)[1:] for r in pipeline.catch_up(wh, day, day + dt.timedelta(days=4), files, lines).collect()}
+        got = {r["file_date"].day: tuple(r)[1:] for r in pipeline.catch_up(wh, day, day + dt.timedelta(days=4), files, lines, at_once=True).collect()}
         assert got == {1: ("already_loaded", 0, 1, 0), 2: ("loaded", 1, 1, 1), 3: ("loaded", 1, 1, 3), 4: ("missing", 0, 0, 0), 5: ("loaded", 1, 1, 12)}
         assert_equals_rebuild(wh, wh.landed())
