@@ -74,7 +74,7 @@ def document_groups(spark: SparkSession, base: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, base: str) -> DataFrame:
     """Every document's pseudo-likelihood, summed and per word."""
     docs = read_table(spark, base, "documents").select("doc_id", "text")
-    scored = docs.select("doc_id", likelihood.pseudo_likelihood(F.col("text"), likelihood.fit(docs)).alias("score")).select("doc_id", "score.*")
+    scored = likelihood.pseudo_likelihood(docs, likelihood.fit(docs))
     return scored.withColumn("per_word", F.when(F.col("words") > 0, F.col("log_likelihood") / F.col("words")))
 
 

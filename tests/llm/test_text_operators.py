@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -335,15 +336,48 @@ def test_likelihood_prefers_the_corpus(spark):
     shuffled = WORDS * 4
     random.shuffle(shuffled)
     texts = [None, "", " ".join(lines), " ".join(shuffled), "zxq wvk " * 40]
-    rows = [r[0] for r in documents(spark, texts).orderBy("doc_id").select(likelihood.pseudo_likelihood(F.col("text"), model)).collect()]
-    assert [tuple(r) for r in rows[:2]] == [(0.0, 0), (0.0, 0)]
+    rows = likelihood.pseudo_likelihood(documents(spark, texts), model).orderBy("doc_id").collect()
+    assert [tuple(r)[1:] for r in rows[:2]] == [(0.0, 0), (0.0, 0)]
     like, mixed, foreign = (r["log_likelihood"] / r["words"] for r in rows[2:])
     assert like > max(mixed, foreign) + 2
-    assert likelihood.fit(docs.limit(0)) is not None
-
-
-def test_class_probabilities_sum_to_one():
-    tables = likelihood.train([np.array([1, 2, 3] * 30)], steps=5)
-    model = likelihood.Model({}, np.arange(3), np.zeros(3), *tables)
-    around = np.full((len(likelihood.SIDES), 4), likelihood.CLASSES)
-    assert np.allclose(np.exp(model.log_rates(around)).sum(1), 1, atol=1e-5)
+    nothing = likelihood.fit(docs.limit(0))
+    assert likelihood.pseudo_likelihood(docs.limit(0), nothing).count() == 0
+
+
+def test_likelihood_equals_a_plain_loop(spark):
+    """With few leaves most words are told apart by their own counts; repeated rows and null keys are scored, too."""
+    random.seed(9)
+    texts = [" ".join(random.choices(WORDS, range(1, len(WORDS) + 1), k=30)) for _ in range(40)]
+    docs = documents(spark, texts)
+    model = likelihood.fit(docs, leaves=5)
+    net, counts = model.network, Counter(w for t in texts for w in t.split())
+    assert len(net.leaves) == 5 and set(net.leaves) == {w for w, _ in sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:5]}
+
+    def plain(words: list[str]) -> float:
+        total, edge, each = 0.0, len(net.classes) - 1, len(net.sides) // len(likelihood.SIDES)
+        leaves = [net.leaves.get(w, 5 + likelihood.ending(w)) for w in words]
+        for i, leaf in enumerate(leaves):
+            near = [leaves[i + s] if 0 <= i + s < len(words) else edge for s in likelihood.SIDES]
+            hidden = np.tanh(sum(net.sides[each * k + net.classes[x]] for k, x in enumerate(near)))
+            for at in range(net.starts[leaf], net.starts[leaf + 1]):
+                node = net.nodes[at]
+                total -= np.log1p(np.exp(-net.turns[at] * (net.weights[node] @ hidden + net.bias[node, 0])))
+            if words[i] not in net.leaves:
+                alike = [w for w in counts if w not in net.leaves and likelihood.ending(w) == likelihood.ending(words[i])]
+                total += np.log((counts[words[i]] + 1) / (sum(counts[w] + 1 for w in alike) + 1))
+        return total
+
+    odd = spark.createDataFrame([(None, texts[0]), (7, texts[1]), (7, texts[1]), (8, "never seen " + texts[2])], SCHEMA)
+    found = likelihood.pseudo_likelihood(odd, model).collect()
+    expected = [plain(x.split()) for x in (texts[0], texts[1], texts[1], "never seen " + texts[2])]
+    assert np.allclose(sorted(r["log_likelihood"] for r in found), sorted(expected), rtol=1e-4)
+
+
+def test_leaf_probabilities_sum_to_one():
+    words = [f"w{i}" for i in range(20)]
+    start = likelihood.Network.of(words, [100 - i for i in range(20)] + [1] * likelihood.ENDINGS)
+    leaves = np.arange(20 + likelihood.ENDINGS)
+    around = np.zeros((len(likelihood.SIDES), len(leaves)), np.int64)
+    assert np.allclose(np.exp(start.log_rates(around, leaves))[:20], (100 - leaves[:20]) / (1810 + likelihood.ENDINGS), atol=1e-5)
+    trained = start.trained([np.array([1, 2, 3] * 30)], steps=5)
+    assert np.isclose(np.exp(trained.log_rates(around, leaves)).sum(), 1, atol=1e-4)
