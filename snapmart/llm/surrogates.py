@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,8 +23,8 @@ from snapmart.llm.text import strings
 
 #: Given names by script and gender; a name is replaced by another of its own list.
 GIVEN_NAMES = [
-    "Alice Amelia Anna Barbara Caroline Charlotte Claire Daniela Elena Emily Emma Greta Hannah Ingrid Isabel Julia Katharina Laura Linda Lucia Margaret Maria Mary Olivia Patricia Sarah Sophie Susan Teresa Ursula Victoria".split(),
-    "Albert Alexander Andrew Antonio Benjamin Carlos Charles Daniel David Edward Fernando François George Henry James Jean John Joseph Jürgen Louis Manuel Michael Oliver Patrick Peter Robert Stefan Thomas Wilhelm William".split(),
+    "Alice Amelia Anna Barbara Caroline Charlotte Claire Daniela Elena Emily Emma Greta Hannah Ingrid Isabel Julia Katharina Laura Linda Lucia Margaret Maria Mary Olivia Patricia Sarah Sophie Susan Teresa Ursula Victoria Amy Angela Betty Carol Catherine Diane Donna Grace Helen Janet Joan Kathleen Lucy Rachel Ruth Sharon".split(),
+    "Albert Alexander Andrew Antonio Benjamin Carlos Charles Daniel David Edward Fernando François George Henry James Jean John Joseph Jürgen Louis Manuel Michael Oliver Patrick Peter Robert Stefan Thomas Wilhelm William Adam Arthur Ben Dennis Donald Frank Gary Gregory Harry Jack Jason Kenneth Larry Mark Martin Philip Scott Simon Tom Walter".split(),
     "Aisha Amina Ananya Anjali Deepa Divya Fatima Kavita Lakshmi Layla Meera Neha Nisha Pooja Priya Shreya Sunita Yasmin Zainab".split(),
     "Abdullah Ahmed Amit Arjun Ashok Hassan Ibrahim Khalid Mehmet Mohammed Mustafa Omar Rahul Rajesh Sanjay Sunil Suresh Vijay Vikram Yusuf".split(),
     "Akiko Ayumi Chiamaka Chidinma Folake Haruka Keiko Ngozi Sakura Thandiwe Yetunde Yoko Yumiko".split(),
@@ -41,6 +41,8 @@ TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora г
 GENDERED = re.compile(r"(?:ова|ева|ина|ская|ов|ев|ин|ский|ová|ova|eva|ska|ski|ου|ης|ος)$")
 ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóúàèìòùâêîôûäëïöü", "çñß", "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ"]
 HEX = ["0123456789", "abcdef"]
+#: Country codes of phone numbers; those not told here have three digits.
+COUNTRY_CODE = re.compile(r"\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})")
 
 _NAME = r"[^\W\d_a-zà-öø-ÿа-яα-ω][^\W\d_]+"
 #: Numbers as they are written inside a country: 3-3-4 digits, or an area code after a 0. Dates and social security numbers aren't.
@@ -60,6 +62,9 @@ ENTITIES = re.compile(
     r"|(?P<ssn>(?<!-)\d{3}-\d{2}-\d{4}(?![\w-]))"
     rf"|(?P<person>(?=[^\W\d_a-zà-öø-ÿа-яα-ω])(?:(?:{'|'.join(TITLES)})\.? {_NAME}(?: {_NAME})?|(?:{'|'.join(n for names in GIVEN_NAMES for n in names)}) {_NAME})))"
 )
+#: Entities, and all words that may be names of people found elsewhere in a text.
+ENTITIES_OR_NAMES = re.compile(rf"{ENTITIES.pattern}|(?P<name>(?<!\w){_NAME}(?!\w))")
+UP_TO_THREE_NAMES = re.compile(rf"{_NAME}(?: {_NAME}){{0,2}}(?!\w)")
 _FULL = rf"{_NAME}(?:[ ]{_NAME}){{1,2}}"
 #: Full names that the words around them tell: how people introduce themselves, sign, or are written before their address.
 INTRODUCED = re.compile(
@@ -143,13 +148,53 @@ def _person(text: str, key: bytes) -> str:
         elif names:
             out.append(names[another(names.index(word), len(names), key, names[0])])
         else:
-            end = GENDERED.search(word)
-            stem = word[: end.start()] if end and end.start() > 2 else word
-            listed = lambda made, rest=word[len(stem) :]: not any(made + rest in n for n in GIVEN_NAMES)
-            out.append(reworded(stem, key, "name" + word[len(stem) :], passes=listed) + word[len(stem) :])
+            # A surrogate has the ending of its original and no longer one, so names with different endings never meet.
+            end = _gendered(word)
+            fits = lambda made, end=end: _gendered(made + end) == end and not any(made + end in n for n in GIVEN_NAMES)
+            out.append(reworded(word[: len(word) - len(end)], key, "name" + end, passes=fits) + end)
     return " ".join(out)
 
 
+def _gendered(name: str) -> str:
+    end = GENDERED.search(name)
+    return end[0] if end and end.start() > 2 else ""
+
+
+def _phone(text: str, key: bytes) -> str:
+    """Another number in the same layout. The country code and a leading 0 or 1 that only dials stay.
+
+    The rest is replaced alike, whether the number is written with them or without.
+    """
+    country = COUNTRY_CODE.match(text)
+    at = country.end() if country else 0
+    digits = [i for i in range(at, len(text)) if text[i].isdigit()]
+    if text[digits[0]] == "0" or (not country and len(digits) == 11 and text[digits[0]] == "1"):
+        del digits[0]
+    number, out = "".join(text[i] for i in digits), list(text)
+    dials = lambda number: number[0] in "01"
+    for i, c in zip(digits, reworded(number, key, "phone", passes=lambda made: dials(made) == dials(number)), strict=True):
+        out[i] = c
+    return "".join(out)
+
+
+def iban_rest(account: str) -> int:
+    """The remainder that is 1 for a valid account number without spaces."""
+    return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97
+
+
+def _iban(text: str, key: bytes) -> str:
+    """Another account of the same country, with right check digits if the original has them."""
+    account = text.replace(" ", "")
+    country, kind = account[:2], "iban" + account[:2]
+    if iban_rest(account) == 1:
+        rest = reworded(account[4:], key, kind)
+        made = f"{country}{98 - iban_rest(f'{country}00{rest}'):02d}{rest}"
+    else:
+        made = country + reworded(account[2:], key, kind, passes=lambda made: iban_rest(country + made) != 1)
+    left = iter(made)
+    return "".join(c if c == " " else next(left) for c in text)
+
+
 def surrogate(kind: str, text: str, key: bytes) -> str:
     """The surrogate of one entity."""
     if kind == "email":
@@ -160,12 +205,9 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
     if kind == "ip":
         return _address(text, key)
     if kind == "phone":
-        country = re.match(r"\+\d{1,3}(?=[ .(-])", text)
-        if not country:  # a leading 0 or 1 is no part of the number itself and stays
-            lead = lambda number: next(c if c in "01" else "" for c in number if c.isdigit())
-            return _digits(text, key, "phone", lambda made: lead(made) == lead(text))
-        at = country.end()
-        return text[:at] + _digits(text[at:], key, "phone" + text[:at])
+        return _phone(text, key)
+    if kind == "iban":
+        return _iban(text, key)
     if kind == "card":
         valid = luhn(text)
         return _digits(text, key, "card", lambda made: luhn(made) == valid)
@@ -173,7 +215,7 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
         return reworded(text, key, "secret", HEX)
     if kind in ("person", "name"):
         return _person(text, key)
-    return text[:2] + reworded(text[2:], key, kind + text[:2]) if kind == "iban" else _digits(text, key, kind)
+    return _digits(text, key, kind)
 
 
 def told_names(text: str, matches: list[re.Match]) -> set[str]:
@@ -185,19 +227,36 @@ def told_names(text: str, matches: list[re.Match]) -> set[str]:
     return names
 
 
+def entities(text: str) -> Iterator[tuple[str, int, int]]:
+    """(kind, start, end) of all entities. Names of a person are found where they stand alone, too."""
+    matches = list(ENTITIES.finditer(text))
+    names = told_names(text, matches)
+    names |= {w for x in [*names, *(m[0] for m in matches if m.lastgroup == "person")] for w in x.split(" ") if w.rstrip(".") not in TITLES}
+    if not names:
+        yield from ((m.lastgroup, *m.span()) for m in matches)
+        return
+    at = 0
+    while m := ENTITIES_OR_NAMES.search(text, at):
+        start, at = m.span()
+        if m.lastgroup != "name":
+            yield m.lastgroup, start, at
+            continue
+        words = UP_TO_THREE_NAMES.match(text, start)[0].split(" ")
+        known = next((name for n in range(len(words), 0, -1) if (name := " ".join(words[:n])) in names), None)
+        if known:
+            at = start + len(known)
+            yield "name", start, at
+
+
 def mask_text(text: str, key: bytes) -> tuple[str, list[dict]]:
-    """The text with surrogates, and where they are in it. Names of a person are replaced where they stand alone, too."""
+    """The text with surrogates, and where they are in it."""
     parts, found, at, size = [], [], 0, 0
-    matches = list(ENTITIES.finditer(text))
-    told = told_names(text, matches)
-    if names := told | {w for x in [*told, *(m[0] for m in matches if m.lastgroup == "person")] for w in x.split(" ") if w.rstrip(".") not in TITLES}:
-        matches = re.finditer(rf"{ENTITIES.pattern}|(?P<name>(?<!\w)(?:{'|'.join(sorted(names, key=lambda n: (-len(n), n)))})(?!\w))", text)
-    for m in matches:
-        made = surrogate(m.lastgroup, m[0], key)
-        parts += [text[at : m.start()], made]
-        size += m.start() - at
-        found.append({"kind": m.lastgroup, "start": size, "surrogate": made})
-        at, size = m.end(), size + len(made)
+    for kind, start, end in entities(text):
+        made = surrogate(kind, text[start:end], key)
+        parts += [text[at:start], made]
+        size += start - at
+        found.append({"kind": kind, "start": size, "surrogate": made})
+        at, size = end, size + len(made)
     return "".join([*parts, text[at:]]) if found else text, found
 
 

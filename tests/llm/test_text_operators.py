@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -173,6 +174,44 @@ def test_national_phone_numbers_and_names_beyond_titles():
         assert not any(name in made for name in ("Priya", "Sharma", "Xiulan", "Zhou")) and made.endswith(" Thanks.")
 
 
+def test_names_with_and_without_gendered_endings_never_meet():
+    random.seed(3)
+    letters = lambda n: "".join(random.choice("bcdfgklmnprst" if i % 2 else "aeiou") for i in range(n))
+    names = sorted({(letters(random.choice((1, 2, 3))) + random.choice(("", "ova", "ov", "ska", letters(3)))).capitalize() for _ in range(4000)} | {"Petrova", "Febgimu"})
+    names = [n for n in names if len(n) > 1]
+    made = [surrogates.surrogate("name", n, KEY) for n in names]
+    assert len(set(made)) == len(names)
+
+
+def test_one_phone_number_in_several_layouts():
+    digits = lambda kind: "".join(c for c in surrogates.surrogate("phone", kind, KEY) if c.isdigit())
+    ways = ("+1 415-555-0132", "+14155550132", "415-555-0132", "(415) 555-0132", "1-415-555-0132")
+    assert len({digits(x)[-10:] for x in ways}) == 1 and digits(ways[0]) == digits(ways[1]) != "14155550132"
+    assert digits("+44 20 7946 0958")[2:] == digits("020 7946 0958")[1:] == digits("+44 (0)20 7946 0958")[3:]
+
+
+def test_account_numbers_stay_valid():
+    made = surrogates.surrogate("iban", "DE89 3704 0044 0532 0130 00", KEY)
+    assert made != "DE89 3704 0044 0532 0130 00" and surrogates.iban_rest(made.replace(" ", "")) == 1 and made[4] == " "
+    assert surrogates.surrogate("iban", "DE89370400440532013000", KEY) == made.replace(" ", "")
+    wrong = surrogates.surrogate("iban", "DE88370400440532013000", KEY)
+    assert surrogates.iban_rest(wrong) != 1 and wrong != made.replace(" ", "")
+
+
+def test_common_names_and_texts_with_many_names():
+    # People made up for the test.
+    for name in ("Mark Wilson", "Grace Turner", "Tom Baker"):
+        made, _ = surrogates.mask_text(f"We met {name} there. {name.split()[1]} spoke.", KEY)
+        assert not any(w in made for w in name.split())
+    family = lambda i: "B" + "".join("abcdefghij"[int(c)] for c in f"{i:05d}")
+    text = "\n".join(f"Maria {family(i)} came and {family(i)} went." for i in range(8000))
+    start = time.process_time()
+    made, found = surrogates.mask_text(text, KEY)
+    assert len(found) == 16_000 and time.process_time() - start < 60
+    lines = [line.split() for line in made.split("\n")]
+    assert all(x[1] == x[4] for x in lines) and len({x[1] for x in lines}) == 8000
+
+
 # ------------------------------------------------------------------ languages, quality
 
 
