@@ -70,6 +70,19 @@ def correction_events(clean: DataFrame) -> DataFrame:
     )
 
 
+def false_new_cases(facts: DataFrame) -> DataFrame:
+    """Fact rows whose count lies outside those of the location's rows before and after, though these don't fall.
+
+    Such a count is likely wrong, such as an unreadable one stored as 0. The way
+    down and up again (or up and down) adds ``false_new_cases`` new cases.
+    """
+    w = location_window("full_date")
+    before, now, after = F.col("previous_confirmed"), F.col("confirmed"), F.col("next_confirmed")
+    beside = facts.select("full_date", *LOCATION_KEY, F.lag("confirmed").over(w).alias("previous_confirmed"), "confirmed", F.lead("confirmed").over(w).alias("next_confirmed"))
+    wrong = beside.where((after >= before) & ((now < before) | (now > after)))
+    return wrong.withColumn("false_new_cases", F.when(now < before, before - now).otherwise(now - after))
+
+
 def reporting_gaps(clean: DataFrame) -> DataFrame:
     """Consecutive report dates of a location more than one day apart."""
     w = location_window()

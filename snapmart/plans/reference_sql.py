@@ -305,6 +305,14 @@ SELECT report_date, country_region, province_state, previous_confirmed, confirme
 FROM deltas WHERE confirmed < previous_confirmed
 """
 
+FALSE_NEW_CASES = FEED_CTES + """
+SELECT full_date, country_region, province_state, previous_confirmed, confirmed, next_confirmed,
+       greatest(previous_confirmed - confirmed, confirmed - next_confirmed) AS false_new_cases
+FROM (SELECT *, lag(confirmed) OVER places AS previous_confirmed, lead(confirmed) OVER places AS next_confirmed
+      FROM fact WINDOW places AS (PARTITION BY country_region, province_state ORDER BY full_date))
+WHERE next_confirmed >= previous_confirmed AND confirmed NOT BETWEEN previous_confirmed AND next_confirmed
+"""
+
 REPORTING_GAPS = FEED_CTES + """
 SELECT country_region, province_state, previous_date AS gap_start, report_date AS gap_end,
        CAST(report_date - previous_date - 1 AS INTEGER) AS missing_days

@@ -227,6 +227,11 @@ def correction_events(spark: SparkSession, base: str) -> DataFrame:
     return analytics.correction_events(FeedInputs(spark, base).clean())
 
 
+def false_new_cases(spark: SparkSession, base: str) -> DataFrame:
+    """Counts that are wrong by those before and after them, with the new cases that they invent."""
+    return analytics.false_new_cases(facts(spark, base))
+
+
 def reporting_gaps(spark: SparkSession, base: str) -> DataFrame:
     return analytics.reporting_gaps(FeedInputs(spark, base).clean())
 

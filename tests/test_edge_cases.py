@@ -130,3 +130,12 @@ def test_failed_validation_names_the_countries(spark):
     with pytest.raises(quality.ValidationError, match="Old should be New in 2 rows") as failure:
         quality.enforce(report, quality.unmapped_countries(batch, aliases))
     assert failure.value.unmapped == [("Old", "New", 2)]
+
+
+def test_isolated_wrong_counts_are_reported(spark):
+    # Made-up counts of three places: too low, too high, and a fall that lasts.
+    counts = {"low": (100, 0, 102), "high": (100, 900, 102), "falling": (100, 90, 95)}
+    rows = [(dt.date(2021, 1, 1 + 3 * i), place, None, n) for place, ns in counts.items() for i, n in enumerate(ns)]
+    facts = spark.createDataFrame(rows, "full_date date, country_region string, province_state string, confirmed long")
+    found = {(r["country_region"], r["full_date"].day, r["false_new_cases"]) for r in analytics.false_new_cases(facts).collect()}
+    assert found == {("low", 4, 100), ("high", 4, 798)}

@@ -34,6 +34,7 @@ PAIRS = [
     (reports.location_doubling_time, sql.LOCATION_DOUBLING_TIME),
     (reports.location_latest_snapshot, sql.LOCATION_LATEST_SNAPSHOT),
     (reports.correction_events, sql.CORRECTION_EVENTS),
+    (reports.false_new_cases, sql.FALSE_NEW_CASES),
     (reports.reporting_gaps, sql.REPORTING_GAPS),
     (reports.peak_new_cases_by_location, sql.PEAK_NEW_CASES_BY_LOCATION),
     (reports.case_fatality_by_country, sql.CASE_FATALITY_BY_COUNTRY),
