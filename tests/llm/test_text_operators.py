@@ -308,6 +308,44 @@ def test_licenses_in_other_words():
         assert licenses.notices(text, known) == [], text
 
 
+FREE = "This {kind} is free software{stop} you can redistribute it and/or modify\nit under the terms of the GNU {name}General Public License as published by\nthe Free Software Foundation{then} either version {version} of the License, or\n(at your option) any later version."
+CLAUSES = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+THIRD = """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+
+
+def test_related_licenses_and_wrapped_notices():
+    known = tuple(licenses.TEMPLATES.items())
+    for text, name in {
+        FREE.format(kind="program", stop=":", name="", then=",", version="3"): "GPL-3.0",
+        FREE.format(kind="program", stop=";", name="", then=";", version="2"): "GPL-2.0",
+        FREE.format(kind="program", stop=":", name="Affero ", then=",", version="3"): "AGPL-3.0",
+        FREE.format(kind="library", stop=";", name="Lesser ", then=";", version="2.1"): "LGPL-2.1",
+        CLAUSES: "BSD-2-Clause",
+        CLAUSES + THIRD: "BSD-3-Clause",
+        "# SPDX-License-Identifier: MIT\nimport os": "MIT",
+        "// SPDX-License-Identifier: GPL-3.0-or-later\nint main() {}": "GPL-3.0",
+        "Licensed under Apache 2.0.": "Apache-2.0",
+        "Licensed under the BSD-3-Clause license.": "BSD-3-Clause",
+    }.items():
+        for around in ("{}", "Some code comes first.\n\n{}\n\nMore text follows here."):
+            found = licenses.notices(around.format(text), known)
+            assert [n["license"] for n in found] == [name], (text, found)
+            assert found[0]["start"] <= around.index("{") + 3
+
+
 def test_url_rules(spark):
     cases = {
         "https://A.Example.NET/en/1?x=1": ("a.example.net", "/en/1", "example.net/en/", "allow"),
