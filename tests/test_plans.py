@@ -62,3 +62,14 @@ def test_unreadable_table_is_not_taken_for_an_empty_one(spark, tmp_path):
     with pytest.raises(Exception, match="nosuchscheme"):
         wh.read("clean")
     assert Warehouse(spark, str(tmp_path)).read("clean").isEmpty()
+
+
+def test_cleaning_is_compiled(spark, small):
+    """The JVM leaves methods of more than 8,000 bytes to its interpreter, which is many times slower for every row."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # an adaptive plan has no code before it runs
+    try:
+        stages = reports.clean_table(spark, small)._jdf.queryExecution().debug().codegenToSeq()
+        sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert sizes and 0 < max(sizes) < 8000
