@@ -7,7 +7,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from snapmart.plans import reports
+from snapmart.plans import pipeline, reports
 from snapmart.plans.inputs import FeedInputs
 from snapmart.plans.warehouse import Warehouse
 from snapmart.session import cut_lineage, new_work_dir
@@ -73,3 +73,17 @@ def test_cleaning_is_compiled(spark, small):
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert sizes and 0 < max(sizes) < 8000
+
+
+def test_gated_batch_is_computed_once(spark, small, tmp_path):
+    fi, computed = FeedInputs(spark, small), spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(name):
+        computed.add(1)
+        return name
+
+    batch = cut_lineage(fi.clean().limit(50))
+    wh = Warehouse(spark, str(tmp_path / "gate"), lookups=(fi.aliases, fi.excluded))
+    pipeline.validated_merge(wh, batch.withColumn("source_file", counted("source_file")))
+    assert computed.value == wh.read("clean").count() == 50
