@@ -7,8 +7,8 @@ each ending and are told apart by their own counts, which stay in a Spark table
 and are joined to the places where such words occur. The logarithms of these
 conditional probabilities are summed over the whole text.
 
-The network learns from a fixed share of the documents: one fit for every few
-thousand of them, run in parallel, and the average of all fits.
+The network learns from every word of all documents: one fit for each portion of
+some hundred thousand words, run in parallel, and the average of all fits.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import chain
 from math import log
 from zlib import crc32
 
@@ -27,7 +28,7 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapmart.llm.text import about, lists, strings
+from snapmart.llm.text import lists, strings
 from snapmart.session import cut_lineage
 
 WORDS = re.compile(r"\w+|[^\w\s]+")
@@ -35,10 +36,10 @@ WORDS = re.compile(r"\w+|[^\w\s]+")
 LEAVES, ENDINGS = 16_384, 64
 #: Frequent words that the network tells apart when they stand beside a word; of the others it sees the ending.
 NEAR = 1000
-#: The network learns from one in SHARE documents, but from LEAST (or all) of a small corpus; one fit takes about LEAST.
-SHARE, LEAST = 20, 2000
-#: Words that are taken of a document to learn from.
-WINDOW = 200
+#: Words that one fit learns from, about.
+PORTION = 400_000
+#: Inner nodes nearest to the root, which most ways pass; they are computed for all words of a batch at once.
+TOP = 64
 SIDES, HIDDEN = (-3, -2, -1, 1, 2, 3), 32
 STEP, FLUSH = 2048, 300_000
 #: Numbers of a fit that are averaged together in one row.
@@ -155,32 +156,58 @@ class Network:
         return np.diff(np.cumsum(each)[ends])
 
     def trained(self, texts: list[np.ndarray], steps: int = 400, batch: int = 1024, seed: int = 7) -> Network:
-        """This network fitted to texts given as leaves: every word is predicted from both sides."""
-        random = np.random.default_rng(seed)
+        """This network fitted to texts given as leaves: every word is predicted from both sides.
+
+        Each word is learnt from once, and again in the same order while there are fewer than ``steps`` batches.
+        """
         net = replace(self, sides=self.sides.copy(), weights=self.weights.copy(), bias=self.bias.copy())
         squares = {id(table): np.ones(len(table), np.float32) for table in (net.sides, net.weights, net.bias)}
 
-        def descend(table: np.ndarray, rows: np.ndarray, slopes: np.ndarray, rate: float) -> None:
-            order = np.argsort(rows, kind="stable")
-            rows = rows[order]
-            first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
-            rows, slope = rows[first], np.add.reduceat(slopes[order], first)
+        def descend(table: np.ndarray, rows: np.ndarray, slope: np.ndarray, rate: float) -> None:
             squares[id(table)][rows] += (slope**2).mean(1)
             table[rows] -= rate * slope / np.sqrt(squares[id(table)][rows])[:, None]
 
+        def summed(rows: np.ndarray, slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """The rows without repeats, and the sum of each one's slopes."""
+            order = np.argsort(rows.astype(np.uint16) if rows.max() < 1 << 16 else rows, kind="stable")  # short numbers sort faster
+            rows = rows[order]
+            first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
+            return rows[first], np.add.reduceat(slopes[order], first)
+
         line, places = self.line(texts)
-        for step in range(steps if len(places) else 0):
-            at = places[random.integers(0, len(places), batch)]
-            around, (first, size, ways) = net.beside(line, at), net.ways(line[at])
-            hidden, node = np.tanh(net.sides[around].sum(0)), net.nodes[ways]
-            each, towards = np.repeat(hidden, size, 0), net.weights[node]
-            raw = np.einsum("ij,ij->i", towards, each) + net.bias[node, 0]
-            slope = (1 / (1 + np.exp(-np.clip(raw, -60, 60))) - (net.turns[ways] > 0))[:, None].astype(np.float32)
-            back = np.add.reduceat(slope * towards, first) * (1 - hidden**2)
+        places = np.random.default_rng(seed).permutation(places)
+        steps = max(steps, -(-len(places) // batch)) if len(places) else 0
+        # Nodes are numbered by their weight, so the most used ones are the last.
+        cut = max(0, len(net.weights) - TOP)
+        top = np.arange(cut, len(net.weights))
+        for step in range(steps):
+            at = places[np.arange(step * batch, (step + 1) * batch) % len(places)]
+            around, (_, size, ways) = net.beside(line, at), net.ways(line[at])
+            hidden, node, word = np.tanh(net.sides[around].sum(0)), net.nodes[ways], np.repeat(np.arange(batch), size)
+            right, near = net.turns[ways] > 0, node >= cut
             rate = 0.2 * (1 - step / steps)
-            descend(net.weights, node, slope * each, rate)
-            descend(net.bias, node, slope, rate / 4)
-            descend(net.sides, around.ravel(), np.tile(back, (len(SIDES), 1)), rate)
+
+            def slope(raw: np.ndarray, turned: np.ndarray) -> np.ndarray:
+                return (1 / (1 + np.exp(-np.clip(raw, -60, 60))) - turned).astype(np.float32)
+
+            passed = word[near], node[near] - cut
+            slopes = np.zeros((batch, len(top)), np.float32)
+            slopes[passed] = slope((hidden @ net.weights[cut:].T + net.bias[cut:, 0])[passed], right[near])
+            back = slopes @ net.weights[cut:]
+            changes = [(net.weights, top, slopes.T @ hidden, rate), (net.bias, top, slopes.sum(0)[:, None], rate / 4)]
+            node, word, right = node[~near], word[~near], right[~near]
+            if len(node):
+                each, towards = hidden[word], net.weights[node]
+                rest = slope(np.einsum("ij,ij->i", towards, each) + net.bias[node, 0], right)[:, None]
+                first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+                back[word[first]] += np.add.reduceat(rest * towards, first)
+                rows, sums = summed(node, np.hstack([rest * each, rest]))
+                changes += [(net.weights, rows, sums[:, :-1], rate), (net.bias, rows, sums[:, -1:], rate / 4)]
+            back *= 1 - hidden**2
+            for side in around:
+                changes.append((net.sides, *summed(side, back), rate))
+            for change in changes:
+                descend(*change)
         return net
 
     def values(self) -> np.ndarray:
@@ -202,7 +229,7 @@ class Model:
 
 
 def fit(docs: DataFrame, text: str = "text", leaves: int = LEAVES) -> Model:
-    """Count the words of all texts, and train the network on a share of the texts that grows with them."""
+    """Count the words of all texts, and train the network on all of them."""
     counts = cut_lineage(word_counts(docs, text))
     top = [(r["word"], r["n"]) for r in counts.orderBy(F.desc("n"), "word").limit(leaves).collect()]
     # Every word counts once more than it occurs, and one word more stands for those never seen.
@@ -212,27 +239,17 @@ def fit(docs: DataFrame, text: str = "text", leaves: int = LEAVES) -> Model:
     for word, n in top:
         shared[ending(word)] -= n + 1
     start = Network.of([w for w, _ in top], [n for _, n in top] + shared)
-    texts = docs.where(F.col(text).isNotNull()).select(text)
-    windows = cut_lineage(about(texts, max(LEAST, texts.count() // SHARE), text).select(_window(F.col(text), start).alias("leaves")))
-    return Model(average(windows.repartition(-(-windows.count() // LEAST) or 1), start), counts, shared)
-
-
-def _window(text: Column, network: Network) -> Column:
-    """The leaves of the WINDOW words in the middle of each text."""
-    known = SparkContext.getOrCreate().broadcast(network)  # LEAVES bounds its size
-
-    @F.arrow_udf("array<int>")
-    def middle(texts: pa.Array) -> pa.Array:
-        words = [WORDS.findall(x.lower()) for x in strings(texts)]
-        return lists([known.value.numbers(w[max(0, len(w) - WINDOW) // 2 :][:WINDOW]) for w in words], pa.int32())
-
-    return middle(text)
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    # A fit of few words learns little, so a small corpus isn't spread over many tasks.
+    texts = docs.where(F.col(text).isNotNull()).select(text).coalesce(max(1, total // PORTION))
+    return Model(average(texts, start), counts, shared)
 
 
-def average(windows: DataFrame, start: Network) -> Network:
-    """One fit for each partition of ``windows``, all from the same start, averaged by their numbers of words.
+def average(texts: DataFrame, start: Network) -> Network:
+    """One fit for every PORTION words of ``texts``, all from the same start, averaged by their numbers of words.
 
-    The fits are cut into blocks and each block is averaged by itself, so that no task holds more than one fit.
+    A task adds up its own fits. The sums are cut into blocks and each block is averaged by itself, so that no
+    task holds the fits of others.
     """
     known = SparkContext.getOrCreate().broadcast(start)  # LEAVES bounds its size
 
@@ -241,10 +258,17 @@ def average(windows: DataFrame, start: Network) -> Network:
         return pa.RecordBatch.from_arrays([pa.array(blocks, pa.int32()), pa.array([w for w, _ in blocks.values()], pa.int64()), sums], ["block", "words", "sums"])
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = [np.array(x, np.int64) for batch in batches for x in batch[0].to_pylist()]
-        if words := sum(map(len, texts)):
-            values = known.value.trained(texts).values().astype(np.float64) * words
-            yield rows({i: (words, values[i * BLOCK : (i + 1) * BLOCK]) for i in range(-(-len(values) // BLOCK))})
+        total, words, waiting, size = 0.0, 0, [], 0
+        for text in chain((x.as_py() for batch in batches for x in batch[0]), [None]):
+            if text is not None:
+                waiting.append(known.value.numbers(WORDS.findall(text.lower())))
+                size += len(waiting[-1])
+            if size >= PORTION or text is None and size:
+                # Only a task's first fit may have so few words that it needs them more than once.
+                fit = known.value.trained(waiting, 1 if words else 400)
+                total, words, waiting, size = total + fit.values().astype(np.float64) * size, words + size, [], 0
+        if words:
+            yield rows({i: (words, total[i * BLOCK : (i + 1) * BLOCK]) for i in range(-(-len(total) // BLOCK))})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, tuple[int, np.ndarray]] = {}
@@ -256,7 +280,7 @@ def average(windows: DataFrame, start: Network) -> Network:
             yield rows(total)
 
     schema = "block int, words long, sums array<double>"
-    fits = windows.mapInArrow(learn, schema).repartition("block").mapInArrow(add, schema)
+    fits = texts.mapInArrow(learn, schema).repartition("block").mapInArrow(add, schema)
     found = sorted(fits.toArrow().to_pylist(), key=lambda r: r["block"])  # the size of one fit
     return start.with_values(np.concatenate([np.array(r["sums"]) / r["words"] for r in found])) if found else start
 

@@ -458,3 +458,10 @@ def test_leaf_probabilities_sum_to_one():
     assert np.allclose(np.exp(start.log_rates(around, leaves))[:20], (100 - leaves[:20]) / (1810 + likelihood.ENDINGS), atol=1e-5)
     trained = start.trained([np.array([1, 2, 3] * 30)], steps=5)
     assert np.isclose(np.exp(trained.log_rates(around, leaves)).sum(), 1, atol=1e-4)
+
+
+def test_likelihood_learns_from_whole_texts(spark):
+    """Words that alternate only at the start of long texts are predicted from each other."""
+    docs = documents(spark, ["bees honey " * 50 + "road " * 300] * 60)
+    row = likelihood.pseudo_likelihood(documents(spark, ["bees honey " * 20]), likelihood.fit(docs)).first()
+    assert row["log_likelihood"] / row["words"] > -0.5  # by their frequencies it would be -2.1
