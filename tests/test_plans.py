@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from snapmart.plans import pipeline, reports
 from snapmart.plans.inputs import FeedInputs
 from snapmart.plans.warehouse import Warehouse
-from snapmart.session import cut_lineage, new_work_dir
+from snapmart.session import cut_lineage, new_work_dir, write_parallelism
+from snapmart.sources.feed import spread
 from snapmart.spec import DEFAULT_SPEC
 
 
@@ -75,6 +76,15 @@ def test_cleaning_is_compiled(spark, small):
     assert sizes and 0 < max(sizes) < 8000
 
 
+def test_only_a_scan_that_leaves_most_slots_idle_is_spread(spark, tmp_path):
+    slots = min(spark.sparkContext.defaultParallelism, write_parallelism(spark))
+    few, many = str(tmp_path / "few"), str(tmp_path / "many")
+    spark.range(1000).coalesce(1).write.parquet(few)
+    spark.range(1000).repartition(max(1, slots - 1)).write.parquet(many)
+    assert ("Exchange" in _plan(spread(spark.read.parquet(few)))) == (slots > 2)
+    assert "Exchange" not in _plan(spread(spark.read.parquet(many)))
+
+
 def test_gated_batch_is_computed_once(spark, small, tmp_path):
     fi, computed = FeedInputs(spark, small), spark.sparkContext.accumulator(0)
 
